@@ -70,3 +70,14 @@ def ensure_layer(spark: SparkSession, layer: str, root: str | None = None) -> st
         location = f"{(root or session_root(spark)).rstrip('/')}/{layer}.db"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{location}'")
     return layer
+
+
+def spread(df, min_partitions: int | None = None):
+    """Round-robin repartition ``df`` when it has fewer partitions than the
+    session's default parallelism, so per-row heavy work (parsing large JSON
+    or CSV texts) uses every core.  Inputs that are already split finely, as
+    large inputs are, pass through without a shuffle."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plenaria.config import spread
 from plenaria.functions.scalars import is_success, leading_digits_key, whole_number
 from plenaria.functions.text import clean_text
 from plenaria.operators.cleaning import normalized_names
@@ -104,7 +105,7 @@ def annotate_member_documents(latest: DataFrame) -> DataFrame:
     Adds ``_violations`` (array of column_name/check_name); a document whose
     ``dados`` is not an object has the single violation ``dados``/``no_data``.
     """
-    parsed = latest.withColumn("_d", L.parse_member_body("body"))
+    parsed = spread(latest).withColumn("_d", L.parse_member_body("body"))
     flat = parsed.select(
         "member_key", "response_id", "fetched_at", "file_name",
         F.col("_d").isNotNull().alias("_has_data"),

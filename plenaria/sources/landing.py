@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plenaria.config import spread
 from plenaria.functions.scalars import (
     extract_date_text,
     integer_text,
@@ -137,7 +138,7 @@ def member_documents_flat(responses: DataFrame) -> DataFrame:
     """Every landed member document whose ``dados`` is an object, flattened:
     ``response_id`` then the 32 dotted paths, values as written (ids typed),
     plus ``file_name`` and ``fetched_at`` for lineage."""
-    parsed = responses.where(landed_flag("status", "body")).select(
+    parsed = spread(responses).where(landed_flag("status", "body")).select(
         "response_id", "file_name", "fetched_at", parse_member_body("body").alias("_d")
     ).where(F.col("_d").isNotNull())
     return parsed.select("response_id", *flatten_member(F.col("_d"), typed=True), "file_name", "fetched_at")
@@ -148,7 +149,7 @@ def roster_listings(pages: DataFrame) -> DataFrame:
 
     ``position`` is the 0-based index; ``id`` is the element's id when it is a
     JSON integer or integer text, else null."""
-    counted = pages.where(landed_flag("status", "body")).select(
+    counted = spread(pages).where(landed_flag("status", "body")).select(
         "page_id", "fetched_at", F.from_json("body", ROSTER_ENVELOPE)["dados"].alias("_dados")
     )
     return counted.select("page_id", "fetched_at", F.posexplode("_dados").alias("position", "_e")).select(
@@ -172,7 +173,7 @@ def alignment_documents(docs: DataFrame) -> DataFrame:
     """Parse alignment documents.  ``usable`` is true for 2xx responses whose
     body is a JSON object with an object ``parlamentares``; ``records`` holds
     the parsed member collection (keyed by record key)."""
-    parsed = docs.select(
+    parsed = spread(docs).select(
         "*", F.from_json("body", ALIGNMENT_ENVELOPE)["parlamentares"].alias("_p"),
     )
     usable = landed_flag("status", "body") & F.col("_p").isNotNull()
@@ -247,15 +248,26 @@ def grid_from_documents(parsed: DataFrame) -> DataFrame:
         whole_number(F.col("_r.n")).alias("n"),
         _double(F.col("_r.total")).alias("total"),
         F.col("_r.trimestral").alias("_m"),
-        F.coalesce(F.map_entries(F.col("_r.trimestral")), F.array().cast(
-            "array<struct<key:string,value:struct<afavor:string,n:string,total:string>>>"
-        )).alias("_q"),
     ).where(F.col("id").isNotNull())
+    # Quarter keys that hold a date but are not exactly that date's text; they
+    # are looked up by their extracted date when the exact key is absent.
+    recs = recs.withColumn(
+        "_fuzzy",
+        F.filter(
+            F.coalesce(F.map_entries("_m"), F.array().cast(
+                "array<struct<key:string,value:struct<afavor:string,n:string,total:string>>>"
+            )),
+            lambda e: extract_date_text(e["key"]).isNotNull() & (extract_date_text(e["key"]) != e["key"]),
+        ),
+    )
 
     def cell(d: Column) -> Column:
         entry = F.coalesce(
             F.try_element_at(F.col("_m"), d),
-            F.get(F.filter(F.col("_q"), lambda e: extract_date_text(e["key"]) == d), 0)["value"],
+            F.when(
+                F.size("_fuzzy") > 0,
+                F.get(F.filter(F.col("_fuzzy"), lambda e: extract_date_text(e["key"]) == d), 0)["value"],
+            ),
         )
         return F.struct(d.alias("trimestre"), _double(entry["total"]).alias("perc_governismo"))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plenaria.config import spread
 from plenaria.functions.scalars import leading_digits_key
 from plenaria.functions.text import normalize_name
 
@@ -42,7 +43,7 @@ def split_fields(record: Column) -> Column:
 def parsed_files(files: DataFrame) -> DataFrame:
     """Per file: ``header`` (names as written) and ``lines`` (array of field
     arrays, one per data line)."""
-    recs = files.withColumn("_recs", split_records(F.col("content")))
+    recs = spread(files).withColumn("_recs", split_records(F.col("content")))
     return recs.select(
         "file_id", "file_name", "written_at",
         F.transform(F.split(F.col("_recs")[0], _FIELD_SPLIT), unquote).alias("header"),
