@@ -76,7 +76,10 @@ def spread(df, min_partitions: int | None = None):
     """Round-robin repartition ``df`` when it has fewer partitions than the
     session's default parallelism, so per-row heavy work (parsing large JSON
     or CSV texts) uses every core.  Inputs that are already split finely, as
-    large inputs are, pass through without a shuffle."""
+    large inputs are, pass through without a shuffle, as do streams, whose
+    micro-batches are split by the source."""
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
