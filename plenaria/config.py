@@ -20,13 +20,24 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Inferring "size(x) > 0" before each explode lets the predicate pushdown
+    # copy the expression that builds x (a JSON parse, a quote-aware CSV
+    # split) into a filter that runs in the scan tasks, before the input is
+    # spread over the cores, and then again after: every body is parsed twice.
+    "spark.sql.optimizer.excludedRules": "org.apache.spark.sql.catalyst.optimizer.InferFiltersFromGenerate",
 }
 
 LAYERS = ("raw", "landing", "bronze", "silver", "gold", "quarantine")
 
 
+_LIST_SETTINGS = ("spark.sql.optimizer.excludedRules",)
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     for key, value in RECOMMENDED_CONF.items():
+        if key in _LIST_SETTINGS:
+            current = [v for v in (spark.conf.get(key, "") or "").split(",") if v]
+            value = ",".join(current + [v for v in value.split(",") if v not in current])
         spark.conf.set(key, value)
 
 
@@ -84,3 +95,17 @@ def spread(df, min_partitions: int | None = None):
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def keep_where(df, condition):
+    """Rows of ``df`` where ``condition`` holds, tested after ``df``'s columns
+    are computed.
+
+    A plain ``where`` on a column derived from a parsed body is pushed below
+    the projection that parses it, with the parse copied into the condition
+    once per reference, and below ``spread``'s repartition into the scan
+    tasks.  Expressing the filter as a generator over a one-row array keeps it
+    above the projection, so each body is parsed once, on every core."""
+    from pyspark.sql import functions as F
+
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*[F.col(c) for c in df.columns])))))

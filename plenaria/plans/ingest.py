@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plenaria.config import spread
+from plenaria.config import keep_where, spread
 from plenaria.functions.scalars import is_success, leading_digits_key, whole_number
 from plenaria.functions.text import clean_text
 from plenaria.operators.cleaning import normalized_names
@@ -121,7 +121,7 @@ def annotate_member_documents(latest: DataFrame) -> DataFrame:
 
 def member_rows(annotated: DataFrame, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Accepted documents as raw member rows with lineage columns."""
-    return annotated.where(F.size("_violations") == 0).select(
+    return keep_where(annotated, F.size("_violations") == 0).select(
         *MEMBER_COLUMNS,
         F.col("file_name").alias("arquivo_origem"),
         F.lit(load_ts).cast("timestamp_ntz").alias("data_carga"),
@@ -217,11 +217,11 @@ def member_party_history(responses: DataFrame) -> DataFrame:
     """
     from pyspark.sql.window import Window
 
-    docs = L.member_documents_flat(responses).where(F.col("id").isNotNull()).select(
+    docs = keep_where(L.member_documents_flat(responses).select(
         "id", "fetched_at", "response_id",
         F.col("`ultimoStatus.siglaPartido`").alias("sigla_partido"),
         F.col("`ultimoStatus.situacao`").alias("situacao"),
-    )
+    ), F.col("id").isNotNull())
     w = Window.partitionBy("id").orderBy("fetched_at", "response_id")
     prev_party = F.lag("sigla_partido").over(w)
     prev_status = F.lag("situacao").over(w)
@@ -299,13 +299,13 @@ def alignment_rows(grid: DataFrame) -> DataFrame:
 def alignment_ingest(docs: DataFrame) -> DataFrame:
     """Raw long alignment rows of every accepted document, each document
     giving its own dense grid."""
-    accepted = gate_documents(docs).where("accepted")
+    accepted = keep_where(gate_documents(docs), F.col("accepted"))
     return alignment_rows(L.grid_from_documents(accepted))
 
 
 def alignment_rejected_documents(docs: DataFrame) -> DataFrame:
     """Alignment documents that load no rows, with why."""
-    return gate_documents(docs).where(~F.col("accepted")).select(
+    return keep_where(gate_documents(docs), ~F.col("accepted")).select(
         "doc_id", "url", "status", "fetched_at",
         F.when(~F.col("usable"), F.lit("not_usable")).otherwise(F.lit("null_counts")).alias("reason"),
         "bad_rows",

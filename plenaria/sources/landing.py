@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plenaria.config import spread
+from plenaria.config import keep_where, spread
 from plenaria.functions.scalars import (
     extract_date_text,
     integer_text,
@@ -138,9 +138,9 @@ def member_documents_flat(responses: DataFrame) -> DataFrame:
     """Every landed member document whose ``dados`` is an object, flattened:
     ``response_id`` then the 32 dotted paths, values as written (ids typed),
     plus ``file_name`` and ``fetched_at`` for lineage."""
-    parsed = spread(responses).where(landed_flag("status", "body")).select(
+    parsed = keep_where(spread(responses).where(landed_flag("status", "body")).select(
         "response_id", "file_name", "fetched_at", parse_member_body("body").alias("_d")
-    ).where(F.col("_d").isNotNull())
+    ), F.col("_d").isNotNull())
     return parsed.select("response_id", *flatten_member(F.col("_d"), typed=True), "file_name", "fetched_at")
 
 
@@ -197,7 +197,7 @@ def typed_quarter_map(trimestral: Column) -> Column:
 def alignment_records(docs: DataFrame) -> DataFrame:
     """One row per member record of each usable alignment document, quarters
     kept nested as a typed map."""
-    parsed = alignment_documents(docs).where("usable")
+    parsed = keep_where(alignment_documents(docs), F.col("usable"))
     return parsed.select("doc_id", F.explode("records").alias("record_key", "_r")).select(
         "doc_id",
         "record_key",
@@ -224,7 +224,7 @@ def document_dates(records: Column) -> Column:
 
 def alignment_grid(docs: DataFrame) -> DataFrame:
     """The dense long grid of each usable document; see :func:`grid_from_documents`."""
-    parsed = alignment_documents(docs).where("usable").withColumn(
+    parsed = keep_where(alignment_documents(docs), F.col("usable")).withColumn(
         "_dates", document_dates(F.col("records"))
     )
     return grid_from_documents(parsed)

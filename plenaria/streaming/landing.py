@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plenaria.config import apply_recommended_conf, ensure_layer
+from plenaria.config import apply_recommended_conf, ensure_layer, keep_where
 from plenaria.plans import ingest
 from plenaria.sinks.tables import read_upserted, upsert_latest
 from plenaria.sources.landing import grid_from_documents
@@ -87,8 +87,8 @@ def alignment_ingest_stream(
     apply_recommended_conf(spark)
     docs = _stream_source(spark, source_path, schema, max_files_per_trigger)
     gated = ingest.gate_documents(docs)
-    rows = ingest.alignment_rows(grid_from_documents(gated.where("accepted")))
-    rejected = gated.where(~F.col("accepted")).select(
+    rows = ingest.alignment_rows(grid_from_documents(keep_where(gated, F.col("accepted"))))
+    rejected = keep_where(gated, ~F.col("accepted")).select(
         "doc_id", "url", "status", "fetched_at",
         F.when(~F.col("usable"), F.lit("not_usable")).otherwise(F.lit("null_counts")).alias("reason"),
     )
