@@ -91,8 +91,10 @@ def alignment_clusters(latest: DataFrame, party: DataFrame, k: int = 4, seed: in
 
     A profile is the member's value in every quarter (its own mean where a
     quarter is missing) plus its mean and spread; features are standardised.
-    ``party`` maps id to current party and electoral name.
+    ``party`` maps id to current party and electoral name.  Rows without a
+    chamber id belong to no known member and form no profile.
     """
+    latest = latest.where(F.col("id").isNotNull())
     quarters = sorted(r[0] for r in latest.select("trimestre").distinct().collect())
     names = [f"q_{q.isoformat()}" for q in quarters]
     wide = latest.groupBy("id").pivot("trimestre", quarters).agg(
