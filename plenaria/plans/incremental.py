@@ -26,9 +26,7 @@ from pyspark.sql import functions as F
 
 from plenaria.config import apply_recommended_conf, ensure_layer
 from plenaria.plans import ingest
-from plenaria.sinks.tables import BUCKET, upsert_latest, with_bucket
-
-BUCKETS = 32
+from plenaria.sinks.tables import BUCKET, bucket_count, remember_buckets, upsert_latest, with_bucket
 
 
 @dataclass(frozen=True)
@@ -73,11 +71,13 @@ def refresh_members(
         *ingest.MEMBER_COLUMNS, F.col("file_name").alias("arquivo_origem"),
         F.lit(load_ts).cast("timestamp_ntz").alias("data_carga"), "member_key",
     )
-    new_rows = with_bucket(accepted, ["member_key"], BUCKETS)
-    changed_keys = with_bucket(annotated.select("member_key"), ["member_key"], BUCKETS)
+    buckets = bucket_count(spark, tables.raw)
+    new_rows = with_bucket(accepted, ["member_key"], buckets)
+    changed_keys = with_bucket(annotated.select("member_key"), ["member_key"], buckets)
 
     if not _exists(spark, tables.raw):
         new_rows.write.mode("overwrite").format("parquet").partitionBy(BUCKET).saveAsTable(tables.raw)
+        remember_buckets(spark, tables.raw, buckets)
     else:
         table = spark.table(tables.raw)
         touched = changed_keys.select(BUCKET).distinct()
@@ -85,14 +85,14 @@ def refresh_members(
         merged = kept.unionByName(new_rows.select(*table.columns)).select(*table.columns).checkpoint(eager=True)
         merged.write.mode("overwrite").insertInto(tables.raw)
         # Buckets whose rows were all removed are not rewritten by a dynamic
-        # overwrite; drop them explicitly.  At most BUCKETS values.
+        # overwrite; drop them explicitly.  At most one per bucket.
         emptied = touched.join(merged.select(BUCKET).distinct(), BUCKET, "left_anti").collect()
         for row in emptied:
             spark.sql(f"ALTER TABLE {tables.raw} DROP IF EXISTS PARTITION ({BUCKET}={row[BUCKET]})")
 
     upsert_latest(
         annotated.select("member_key", "response_id", "fetched_at"), tables.landing,
-        ["member_key"], ["fetched_at", "response_id"], BUCKETS,
+        ["member_key"], ["fetched_at", "response_id"], buckets,
     )
     until = todo.agg(F.max("fetched_at").alias("processed_until"))
     if until.first()[0] is not None:
