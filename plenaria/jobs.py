@@ -166,6 +166,10 @@ def top_aligned_per_party(spark: SparkSession, tables_dir: str, k: int = 5) -> D
     return analysis.top_aligned_per_party(alignment_overall_latest(spark, tables_dir), _dimension(spark, tables_dir), k)
 
 
+def member_alignment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.alignment_trend(alignment_quarterly_latest(spark, tables_dir), _dimension(spark, tables_dir))
+
+
 def alignment_party_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.party_outliers(alignment_quarterly_latest(spark, tables_dir), _dimension(spark, tables_dir))
 

@@ -103,6 +103,31 @@ def party_alignment_overall(overall_latest_df: DataFrame, dimension: DataFrame)
     return _stats(joined, ["partido_atual"], "perc_governismo")
 
 
+def alignment_trend(latest: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per member, how their current quarterly alignment moves over time.
+
+    ``slope_per_year`` is the least-squares slope of the value against the
+    quarter's date in years (points per year): positive when the member moves
+    toward the government.  It is null with fewer than two quarters.  All
+    statistics are algebraic aggregates, combined map-side per member, and
+    members without a dimension row keep null name and party.
+    """
+    party = dimension_pick(dimension, ["partido_atual", "nome_eleitoral_atual"], tie="nome_eleitoral_atual", nulls_last=False)
+    years = F.year("trimestre") + (F.month("trimestre") - 1) / F.lit(12.0)
+    value = F.col("perc_governismo_trimestre").cast("double")
+    per_member = latest.where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.count(F.lit(1)).alias("quarters"),
+        F.min("trimestre").alias("first_quarter"),
+        F.max("trimestre").alias("last_quarter"),
+        F.avg(value).alias("mean_alignment"),
+        F.regr_slope(value, years).alias("slope_per_year"),
+    )
+    return per_member.join(party, per_member["id"].cast("bigint") == party["id"], "left").select(
+        per_member["id"], "nome_eleitoral_atual", "partido_atual", "quarters", "first_quarter", "last_quarter",
+        "mean_alignment", "slope_per_year",
+    )
+
+
 def party_alignment_quarterly(mart: DataFrame) -> DataFrame:
     return mart.groupBy("partido_atual", "trimestre").agg(
         F.count_distinct("id").alias("members"),

@@ -221,6 +221,20 @@ SELECT d.partido_atual, CAST(count(*) AS BIGINT) AS members, avg(l.perc_governis
 FROM latest l JOIN dim_pick d ON l.id = d.id GROUP BY d.partido_atual
 """
 
+# Per member: quarters, first and last quarter, mean and least-squares slope
+# per year of the current quarterly alignment.
+MEMBER_ALIGNMENT_TREND = f"""
+WITH latest AS ({ALIGNMENT_QUARTERLY_LATEST}), {_DIM_PARTY_BY_NAME}
+SELECT l.id, d.nome_eleitoral_atual, d.partido_atual, CAST(count(*) AS BIGINT) AS quarters,
+  min(l.trimestre) AS first_quarter, max(l.trimestre) AS last_quarter,
+  avg(l.perc_governismo_trimestre) AS mean_alignment,
+  regr_slope(CAST(l.perc_governismo_trimestre AS DOUBLE),
+    year(l.trimestre) + (month(l.trimestre) - 1) / 12.0) AS slope_per_year
+FROM latest l LEFT JOIN dim_pick d ON l.id = d.id
+WHERE l.id IS NOT NULL
+GROUP BY l.id, d.nome_eleitoral_atual, d.partido_atual
+"""
+
 # Top five members per current party by latest overall alignment.
 TOP_ALIGNED_PER_PARTY = f"""
 WITH latest AS ({ALIGNMENT_OVERALL_LATEST}), {_DIM_PARTY_BY_NAME},
