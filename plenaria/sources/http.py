@@ -1,7 +1,7 @@
 """Turn a table of HTTP requests into a table of responses.
 
-A request row has ``key`` and ``url`` (optionally ``method``, ``headers`` as a
-map and ``body``).  A response row has ``key``, ``url``, ``status``, ``body``
+A request row has ``key`` and ``url``, and optionally ``method`` (default
+GET).  A response row has ``key``, ``url``, ``status``, ``body``
 and ``error``; ``error`` is null exactly when ``body`` holds a JSON document
 from a 2xx response.  One failing request never stops the others.
 
@@ -68,9 +68,7 @@ class HttpTransport:
             for batch in batches:
                 out = []
                 for row in batch.itertuples(index=False):
-                    req = urllib.request.Request(
-                        row.url, method=getattr(row, "method", None) or "GET", headers=headers
-                    )
+                    req = urllib.request.Request(row.url, method=row.method or "GET", headers=headers)
                     try:
                         with urllib.request.urlopen(req, timeout=timeout) as resp:
                             text = resp.read().decode("utf-8", errors="replace")
@@ -82,7 +80,8 @@ class HttpTransport:
                         out.append((row.key, row.url, None, None, f"transport: {type(exc).__name__}"))
                 yield pd.DataFrame(out, columns=["key", "url", "status", "body", "error"])
 
-        reqs = requests.select(F.col("key").cast("string"), "url")
+        method = F.col("method") if "method" in requests.columns else F.lit("GET")
+        reqs = requests.select(F.col("key").cast("string"), "url", method.cast("string").alias("method"))
         if self.partitions:
             reqs = reqs.repartition(self.partitions)
         return reqs.mapInPandas(send, RESPONSE_SCHEMA)
