@@ -154,6 +154,11 @@ def party_alignment_quarterly(spark: SparkSession, tables_dir: str) -> DataFrame
     return analysis.party_alignment_quarterly(mart)
 
 
+def party_cohesion_quarterly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    mart = wh.quarterly_mart_from(_dimension(spark, tables_dir), _quarterly_fact(spark, tables_dir))
+    return analysis.party_cohesion_quarterly(mart)
+
+
 def party_alignment_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.party_alignment_overall(alignment_overall_latest(spark, tables_dir), _dimension(spark, tables_dir))
 

@@ -138,6 +138,30 @@ def party_alignment_quarterly(mart: DataFrame) -> DataFrame:
     )
 
 
+def party_cohesion_quarterly(mart: DataFrame, close: float = 10.0) -> DataFrame:
+    """How closely each current party's members vote together in a quarter:
+    members, rows, mean, population standard deviation (``spread``) and the
+    share of rows within ``close`` points of the party-quarter mean.
+
+    The means are one row per party and quarter, which adaptive execution
+    measures and broadcasts when small; every statistic is a partial
+    aggregation, so a party holding most rows never gathers in one task.
+    """
+    v = F.col("perc_governismo_trimestre")
+    means = mart.groupBy("partido_atual", "trimestre").agg(F.avg(v).alias("_mean")).select(
+        F.col("partido_atual").alias("_party"), F.col("trimestre").alias("_quarter"), "_mean"
+    )
+    cond = F.col("partido_atual").eqNullSafe(F.col("_party")) & (F.col("trimestre") == F.col("_quarter"))
+    joined = mart.join(means, cond)
+    return joined.groupBy("partido_atual", "trimestre").agg(
+        F.count_distinct("id").alias("members"),
+        F.count(F.lit(1)).alias("rows"),
+        F.max("_mean").alias("mean_alignment"),
+        F.stddev_pop(v).alias("spread"),
+        F.avg(F.when(F.abs(v - F.col("_mean")) <= close, F.lit(1.0)).otherwise(F.lit(0.0))).alias("share_close"),
+    )
+
+
 def state_alignment_quarterly(latest: DataFrame, dimension: DataFrame) -> DataFrame:
     state = dimension_pick(dimension, ["uf_atual"], tie="uf_atual")
     joined = latest.join(state, latest["id"].cast("bigint") == state["id"]).select(

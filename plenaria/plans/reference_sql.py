@@ -213,6 +213,18 @@ SELECT partido_atual, trimestre, CAST(count(DISTINCT id) AS BIGINT) AS members,
 FROM mart GROUP BY partido_atual, trimestre
 """
 
+# Per party and quarter of the mart: members, rows, mean, population standard
+# deviation and share of rows within 10 points of the mean.
+PARTY_COHESION_QUARTERLY = f"""
+WITH mart AS ({ALIGNMENT_QUARTERLY_MART}),
+m AS (SELECT partido_atual, trimestre, avg(perc_governismo_trimestre) AS mean_alignment FROM mart GROUP BY ALL)
+SELECT x.partido_atual, x.trimestre, CAST(count(DISTINCT x.id) AS BIGINT) AS members, CAST(count(*) AS BIGINT) AS rows,
+  m.mean_alignment, stddev_pop(x.perc_governismo_trimestre) AS spread,
+  avg(CASE WHEN abs(x.perc_governismo_trimestre - m.mean_alignment) <= 10 THEN 1.0 ELSE 0.0 END) AS share_close
+FROM mart x JOIN m ON x.partido_atual IS NOT DISTINCT FROM m.partido_atual AND x.trimestre = m.trimestre
+GROUP BY x.partido_atual, x.trimestre, m.mean_alignment
+"""
+
 # Latest overall alignment per current party.
 PARTY_ALIGNMENT_OVERALL = f"""
 WITH latest AS ({ALIGNMENT_OVERALL_LATEST}), {_DIM_PARTY_BY_NAME}

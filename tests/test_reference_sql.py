@@ -32,6 +32,7 @@ CASES = {
     "state_alignment_quarterly": (jobs.state_alignment_quarterly, ref.STATE_ALIGNMENT_QUARTERLY),
     "alignment_party_outliers": (jobs.alignment_party_outliers, ref.ALIGNMENT_PARTY_OUTLIERS),
     "member_alignment_trend": (jobs.member_alignment_trend, ref.MEMBER_ALIGNMENT_TREND),
+    "party_cohesion_quarterly": (jobs.party_cohesion_quarterly, ref.PARTY_COHESION_QUARTERLY),
     "alignment_unmapped_ids": (jobs.alignment_unmapped_ids, ref.ALIGNMENT_UNMAPPED_IDS),
     "crosswalk_fanout": (jobs.crosswalk_fanout, ref.CROSSWALK_FANOUT),
     "crosswalk_key_check": (jobs.crosswalk_key_check, ref.CROSSWALK_KEY_CHECK),
