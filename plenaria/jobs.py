@@ -23,7 +23,7 @@ from plenaria.plans import warehouse as wh
 from plenaria.sinks import tables as sinks
 from plenaria.sources import http, staged_csv
 from plenaria.sources import landing as landing_src
-from plenaria.sources.tables import read_table, register_sources
+from plenaria.sources.tables import read_table, register_sources, stream_path
 from plenaria.streaming import landing as streams
 
 log = logging.getLogger(__name__)
@@ -422,16 +422,15 @@ def member_staged_load(spark: SparkSession, tables_dir: str, load_ts: _dt.dateti
 
 # Streaming.
 
-def _stream_copy(spark: SparkSession, tables_dir: str, name: str, parts: int) -> tuple[str, object]:
-    """A folder of Parquet files holding the table, as a stream source."""
-    src = read_table(spark, tables_dir, name)
-    path = f"{run_dir(spark, name + '-source')}/{name}"
-    src.repartition(parts).write.parquet(path)
-    return path, src.schema
+def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, object]:
+    """The input table itself as a file stream: its path and schema.  Each
+    of its files arrives as its own micro-batch."""
+    apply_recommended_conf(spark)
+    return stream_path(tables_dir, name), read_table(spark, tables_dir, name).schema
 
 
 def member_landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path, schema = _stream_copy(spark, tables_dir, "member_responses", 4)
+    path, schema = _stream_source(spark, tables_dir, "member_responses")
     run = run_dir(spark, "member-landing-stream")
     tag = run.rsplit("-", 1)[-1]
     return streams.member_landing_stream(
@@ -442,7 +441,7 @@ def member_landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alignment_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path, schema = _stream_copy(spark, tables_dir, "alignment_docs", 4)
+    path, schema = _stream_source(spark, tables_dir, "alignment_docs")
     run = run_dir(spark, "alignment-ingest-stream")
     return streams.alignment_ingest_stream(
         spark, path, schema, f"{run}/checkpoint", f"{run}/rows", f"{run}/rejects", max_files_per_trigger=1
@@ -450,7 +449,7 @@ def alignment_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alignment_docs_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path, schema = _stream_copy(spark, tables_dir, "alignment_docs", 4)
+    path, schema = _stream_source(spark, tables_dir, "alignment_docs")
     run = run_dir(spark, "alignment-dedup-stream")
     tag = run.rsplit("-", 1)[-1]
     return streams.alignment_docs_stream_dedup(

@@ -264,3 +264,43 @@ def test_member_ingest_incremental_equals_full_ingest(spark, tables):
 
 def _hashable(v):
     return tuple(v) if isinstance(v, list) else v
+
+
+def _split_files(spark, tables_dir, name, tmp_path, parts=5):
+    """The table rewritten as several files, newest rows first, so later
+    micro-batches bring older rows that must not replace newer ones."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.window import Window
+
+    df = spark.read.parquet(f"{tables_dir}/{name}.parquet")
+    folder = str(tmp_path / "src")
+    ordered = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(F.col("fetched_at").desc())))
+    ordered.repartition(parts, "_part").drop("_part").write.parquet(f"{folder}/{name}.parquet")
+    return f"{folder}/{{{name}.parquet}}", df.schema
+
+
+def test_member_landing_stream_late_rows_across_batches(spark, sf0001, tmp_path):
+    from plenaria.streaming import landing as streams
+
+    path, schema = _split_files(spark, sf0001, "member_responses", tmp_path)
+    tag = tmp_path.name.replace("-", "_")
+    got = streams.member_landing_stream(
+        spark, path, schema, str(tmp_path / "checkpoint"),
+        landing_table=f"landing.member_stream_test_{tag}", reject_table=f"quarantine.member_stream_test_{tag}",
+        max_files_per_trigger=1,
+    )
+    batch = sorted(tuple(r) for r in jobs.member_landing_latest(spark, sf0001).collect())
+    assert sorted(tuple(r) for r in got.collect()) == batch
+
+
+def test_alignment_dedup_stream_late_copies_across_batches(spark, sf0001, tmp_path):
+    from plenaria.streaming import landing as streams
+
+    path, schema = _split_files(spark, sf0001, "alignment_docs", tmp_path)
+    tag = tmp_path.name.replace("-", "_")
+    got = streams.alignment_docs_stream_dedup(
+        spark, path, schema, str(tmp_path / "checkpoint"), table=f"landing.dedup_stream_test_{tag}",
+        max_files_per_trigger=1,
+    )
+    batch = {tuple(r) for r in jobs.alignment_docs_stream_dedup(spark, sf0001).collect()}
+    assert {tuple(r) for r in got.collect()} == batch
