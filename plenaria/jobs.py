@@ -367,9 +367,12 @@ def alignment_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _read(spark, tables_dir, "alignment_docs")
     sinks.upsert_latest(docs.select("doc_id", "url", "status", "fetched_at", "body"),
                         _scoped("landing", "alignment_raw_documents", tables_dir), ["doc_id"], ["fetched_at"])
-    sinks.write_table(ingest.alignment_rejected_documents(docs), _scoped("quarantine", "alignment_rejected", tables_dir))
+    # Parse and gate every document once; the quarantine report and the rows
+    # both read the checkpointed result.
+    gated = ingest.gate_documents(docs).checkpoint(eager=True)
+    sinks.write_table(ingest.rejected_of_gated(gated), _scoped("quarantine", "alignment_rejected", tables_dir))
     target = _scoped("raw", "alignment", tables_dir)
-    sinks.write_table(ingest.alignment_ingest(docs), target)
+    sinks.write_table(ingest.rows_of_gated(gated), target)
     return spark.table(target)
 
 

@@ -299,13 +299,22 @@ def alignment_rows(grid: DataFrame) -> DataFrame:
 def alignment_ingest(docs: DataFrame) -> DataFrame:
     """Raw long alignment rows of every accepted document, each document
     giving its own dense grid."""
-    accepted = keep_where(gate_documents(docs), F.col("accepted"))
-    return alignment_rows(L.grid_from_documents(accepted))
+    return rows_of_gated(gate_documents(docs))
+
+
+def rows_of_gated(gated: DataFrame) -> DataFrame:
+    """Raw alignment rows of the accepted documents among gated ones."""
+    return alignment_rows(L.grid_from_documents(keep_where(gated, F.col("accepted"))))
 
 
 def alignment_rejected_documents(docs: DataFrame) -> DataFrame:
     """Alignment documents that load no rows, with why."""
-    return keep_where(gate_documents(docs), ~F.col("accepted")).select(
+    return rejected_of_gated(gate_documents(docs))
+
+
+def rejected_of_gated(gated: DataFrame) -> DataFrame:
+    """The rejected documents among gated ones, with why."""
+    return keep_where(gated, ~F.col("accepted")).select(
         "doc_id", "url", "status", "fetched_at",
         F.when(~F.col("usable"), F.lit("not_usable")).otherwise(F.lit("null_counts")).alias("reason"),
         "bad_rows",
