@@ -122,7 +122,10 @@ def frequent_words(docs: DataFrame, text_col: str = "text", size: int = 4096) ->
         yield counted()
 
     counts = docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(run, "word string, n long")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size).collect()
+    # Words rarer than one in a thousand documents are not frequent at any size
+    # of corpus; without them each task has few words to offer.
+    often = F.col("n") >= docs.count() / 1000
+    top = counts.groupBy("word").agg(F.sum("n").alias("n")).where(often).orderBy(F.desc("n"), "word").limit(size).collect()
     return " ".join(r["word"] for r in reversed(top)).encode("utf-8", "surrogatepass")
 
 
