@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from plenaria.llm.words import WordTable, text_groups, words_are_separate
+from plenaria.llm.words import PieceEncoder, WordTable, text_groups, words_are_separate
 
 _HEAD = struct.Struct("<QI")
 _TAIL = struct.Struct("<I")
@@ -78,16 +78,12 @@ def text_encoder(tokenizer_json: str) -> Callable[[list[str]], Iterable[list[int
     """Encodes texts with the tokenizers library, without special tokens of
     its own.  Where words are separate, each distinct word goes through the
     library once."""
+    if words_are_separate(tokenizer_json):
+        return WordTable(PieceEncoder(tokenizer_json).encode).encode
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> Iterator[tuple[int, ...]]:
-        for start in range(0, len(texts), 4096):
-            for e in tokenizer.encode_batch_fast(texts[start : start + 4096], add_special_tokens=False):
-                yield tuple(e.ids)
-
-    return WordTable(encode).encode if words_are_separate(tokenizer_json) else encode
+    return lambda texts: (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
 
 def write_records(

@@ -18,17 +18,14 @@ results, an empty table an empty result.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from plenaria.llm.words import WordTable, text_groups, words_are_separate
+from plenaria.llm.words import PieceEncoder, WordTable, text_groups
 
 NEVER = 1 << 60
 
@@ -37,11 +34,7 @@ class TrieBpe:
     """Encodes words by walking their trie; decodes ids through the vocabulary."""
 
     def __init__(self, tokenizer_json: str):
-        if not words_are_separate(tokenizer_json):
-            raise ValueError("the tokenizer's words may cross white space")
-        spec = json.loads(tokenizer_json)
-        model = spec["model"]
-        self._library = Tokenizer.from_str(tokenizer_json)
+        model = json.loads(tokenizer_json)["model"]
         self._suffix = model["end_of_word_suffix"]
         self._vocab: dict[str, int] = model["vocab"]
         self._longest = max(map(len, self._vocab))
@@ -55,14 +48,9 @@ class TrieBpe:
             self._made.setdefault(self._vocab[left + right], (rank, a, b))
         self._adjacent: dict[tuple[int, int], bool] = {}
         self._whole: dict[int, bool] = {}
-        self._special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._special_pattern = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if longest_first else None
-        # For plain ASCII the normalizer only lower-cases and symbols are characters.
-        self._plain_pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        self._known: dict[str, tuple[int, ...]] = {}
-        self.tokens = {i: t for t, i in (self._vocab | self._special).items()}
-        self.table = WordTable(self._encode_words)
+        words = PieceEncoder(tokenizer_json, self.encode_pieces)
+        self.tokens = {i: t for t, i in (self._vocab | words.special).items()}
+        self.table = WordTable(words.encode)
 
     def _merges_across(self, left: int, right: int, end: int) -> bool:
         """Whether BPE, given the symbols of two tokens side by side, merges
@@ -156,27 +144,6 @@ class TrieBpe:
             previous = piece
         return found
 
-    def _pieces(self, word: str) -> list[str]:
-        """The word's pieces in the vocabulary's symbols."""
-        if word.isascii() and word.isprintable():
-            return self._plain_pieces(word.lower())
-        text = self._library.normalizer.normalize_str(word)
-        return [p for p, _ in self._library.pre_tokenizer.pre_tokenize_str(text) if p]
-
-    def _encode_words(self, words: list[str]) -> Iterator[tuple[int, ...]]:
-        # Special tokens stand for themselves and cut the word they are in.
-        parts = [self._special_pattern.split(w) if self._special_pattern else [w] for w in words]
-        split = [[p if p in self._special else self._pieces(p) for p in ps if p] for ps in parts]
-        if len(self._known) > 400_000:
-            self._known.clear()
-        pieces = {p for ps in split for q in ps if isinstance(q, list) for p in q}
-        self._known.update(self.encode_pieces(pieces.difference(self._known)))
-        ids = self._known
-        for ps in split:
-            yield tuple(
-                i for q in ps for i in ((self._special[q],) if isinstance(q, str) else (i for p in q for i in ids[p]))
-            )
-
     def decode(self, ids: Iterable[int]) -> str:
         """The ids' tokens joined by spaces, as for a file without a decoder."""
         return " ".join(map(self.tokens.__getitem__, ids))

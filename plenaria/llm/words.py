@@ -15,6 +15,8 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import pyarrow as pa
+import regex
+from tokenizers import Tokenizer
 
 # str.split() also splits at these four control characters, which are not
 # white space in Unicode's sense.
@@ -66,6 +68,61 @@ class WordTable:
             yield list(chain.from_iterable(map(ids_of, words)))
 
 
+class PieceEncoder:
+    """Encodes words of a tokenizer whose words are separate.
+
+    The tokenizers library normalises a word and cuts it into pieces.
+    ``encode_pieces`` turns distinct pieces, in the vocabulary's symbols, into
+    ids; by default that is the library's own model."""
+
+    def __init__(
+        self, tokenizer_json: str, encode_pieces: Callable[[Iterable[str]], dict[str, tuple[int, ...]]] | None = None
+    ):
+        if not words_are_separate(tokenizer_json):
+            raise ValueError("the tokenizer's words may cross white space")
+        spec = json.loads(tokenizer_json)
+        self._library = Tokenizer.from_str(tokenizer_json)
+        self._model = self._library.model
+        self._encode_pieces = encode_pieces or self._encode_with_library
+        # For plain ASCII the normalizer only lower-cases and symbols are characters.
+        self._plain_pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+        longest_first = sorted(self.special, key=len, reverse=True)
+        self._special_pattern = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if longest_first else None
+        self._known: dict[str, tuple[int, ...]] = {}
+
+    def _encode_with_library(self, pieces: Iterable[str]) -> dict[str, tuple[int, ...]]:
+        tokenize = self._model.tokenize
+        return {p: tuple([t.id for t in tokenize(p)]) for p in pieces}
+
+    def _pieces(self, word: str) -> list[str]:
+        if word.isascii() and word.isprintable():
+            return self._plain_pieces(word.lower())
+        text = self._library.normalizer.normalize_str(word)
+        return [p for p, _ in self._library.pre_tokenizer.pre_tokenize_str(text) if p]
+
+    def encode(self, words: list[str]) -> Iterator[tuple[int, ...]]:
+        """Ids of each word.  A special token stands for itself and cuts the
+        word it is in."""
+        find_special = self._special_pattern.search if self._special_pattern else lambda word: None
+        cut = [self._special_pattern.split(w) if find_special(w) else self._pieces(w) for w in words]
+        special = {i for i, w in enumerate(words) if find_special(w)}
+        for i in special:
+            cut[i] = [q for p in cut[i] if p for q in ([p] if p in self.special else self._pieces(p))]
+        if len(self._known) > 400_000:
+            self._known.clear()
+        new = set(chain.from_iterable(cut)).difference(self._known, self.special if special else ())
+        self._known.update(self._encode_pieces(new))
+        ids_of = self._known.__getitem__
+        for i, pieces in enumerate(cut):
+            if i in special:
+                yield tuple(chain.from_iterable((self.special[p],) if p in self.special else ids_of(p) for p in pieces))
+            elif len(pieces) == 1:
+                yield ids_of(pieces[0])
+            else:
+                yield tuple(chain.from_iterable(map(ids_of, pieces)))
+
+
 def text_groups(column: pa.Array, max_chars: int = 2_000_000) -> Iterator[tuple[int, list[str]]]:
     """Runs of consecutive texts (null counts as empty) of about ``max_chars``
     characters, each with the row number it starts at; a longer text is a run
