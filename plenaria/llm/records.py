@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import struct
 import uuid
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -73,17 +74,22 @@ def _filesystem(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
 
 
+def _packed(ids: Iterable[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
 @lru_cache(maxsize=2)
-def text_encoder(tokenizer_json: str) -> Callable[[list[str]], Iterable[list[int]]]:
+def text_encoder(tokenizer_json: str) -> Callable[[list[str]], Iterable[bytes]]:
     """Encodes texts with the tokenizers library, without special tokens of
-    its own.  Where words are separate, each distinct word goes through the
-    library once."""
+    its own, to ids of 4 bytes.  Where words are separate, each distinct word
+    goes through the library once."""
     if words_are_separate(tokenizer_json):
-        return WordTable(PieceEncoder(tokenizer_json).encode).encode
+        pieces = PieceEncoder(tokenizer_json)
+        return WordTable(lambda words: map(_packed, pieces.encode(words)), b"".join).encode
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+    return lambda texts: (_packed(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
 
 def write_records(
@@ -105,7 +111,7 @@ def write_records(
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(shared.value)
+        encode, end = text_encoder(shared.value), _packed([end_id])
         part = TaskContext.get().partitionId()
         store, root = _filesystem(folder)
         path = f"{root}/part-{part:06d}-{uuid.uuid4().hex}.rec"
@@ -117,9 +123,10 @@ def write_records(
             for start, texts in text_groups(batch.column(1)):
                 keys = batch.column(0).slice(start, len(texts)).to_pylist()
                 records, counts = [], []
-                for key, ids in zip(keys, encode(texts)):
-                    counts.append(len(ids) + 1)
-                    records.append(pack_record(key, np.array([*ids, end_id], np.uint32)))
+                for key, packed in zip(keys, encode(texts)):
+                    ids = np.frombuffer(packed + end, np.uint32)
+                    counts.append(len(ids))
+                    records.append(pack_record(key, ids))
                 sizes = np.fromiter(map(len, records), np.int64, len(records))
                 tokens = np.array(counts)
                 out.write(b"".join(records))

@@ -44,15 +44,24 @@ def words_are_separate(tokenizer_json: str) -> bool:
     return bool(drops and unpadded and " " not in pattern and not re.search(r"(?<!\^)\\s", pattern))
 
 
+def listed(words: Iterable[tuple[int, ...]]) -> list[int]:
+    return list(chain.from_iterable(words))
+
+
 class WordTable:
-    """Ids per distinct word, filled on demand by ``encode_words``."""
+    """Ids per distinct word, filled on demand by ``encode_words``.
+
+    ``join`` puts the words of a text together; it fits the form in which
+    ``encode_words`` gives the ids: ``listed`` for tuples, ``b"".join`` for
+    packed ids."""
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[tuple[int, ...]]], limit: int = 400_000):
+    def __init__(self, encode_words: Callable[[list[str]], Iterable], join: Callable = listed, limit: int = 400_000):
         self._encode_words = encode_words
+        self._join = join
         self._limit = limit
-        self._ids: dict[str, tuple[int, ...]] = {}
+        self._ids: dict = {}
 
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
+    def encode(self, texts: list[str]) -> Iterator:
         """The ids of each text, in order."""
         split = [split_words(t) for t in texts]
         seen = set(chain.from_iterable(split))
@@ -65,7 +74,7 @@ class WordTable:
             self._ids.update(zip(ordered, self._encode_words(ordered)))
         ids_of = self._ids.__getitem__
         for words in split:
-            yield list(chain.from_iterable(map(ids_of, words)))
+            yield self._join(map(ids_of, words))
 
 
 class PieceEncoder:
