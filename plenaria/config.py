@@ -19,7 +19,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Inferring "size(x) > 0" before each explode lets the predicate pushdown
     # copy the expression that builds x (a JSON parse, a quote-aware CSV
     # split) into a filter that runs in the scan tasks, before the input is

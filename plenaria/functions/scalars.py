@@ -111,8 +111,14 @@ def trimmed_int(col: Column | str) -> Column:
 
 
 def is_json_object(col: Column | str) -> Column:
-    """True when the text parses as a JSON object, false otherwise."""
-    return F.coalesce(F.json_object_keys(_c(col)).isNotNull(), F.lit(False))
+    """True when the whole text is one JSON object, false otherwise.
+
+    As the only element of a list, an object followed by anything else is
+    malformed or one of several."""
+    alone = F.from_json(F.concat(F.lit("["), _c(col), F.lit("]")), "array<struct<_:string>>")
+    return F.coalesce(
+        F.json_object_keys(_c(col)).isNotNull() & (F.size(alone) == 1) & alone[0].isNotNull(), F.lit(False)
+    )
 
 
 def is_success(status: Column | str) -> Column:

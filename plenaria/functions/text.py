@@ -41,6 +41,10 @@ _EXTRA_SPACE = "\\x1c-\\x1f"
 _STRIP_RE = rf"(?U)^[\s{_EXTRA_SPACE}]+|[\s{_EXTRA_SPACE}]+$"
 
 
+# Accents written as marks of their own after a Latin letter.
+MARKS_RE = "(?<=[A-Za-z])[\u0300-\u036f]+"
+
+
 @functools.lru_cache(maxsize=1)
 def fold_tables() -> tuple[dict[str, str], str, str]:
     """Return (expansions, translate_from, translate_to) for Latin folding."""
@@ -73,19 +77,22 @@ def fold_python(text: str) -> str:
     expand, src, dst = fold_tables()
     for ch, out in expand.items():
         text = text.replace(ch, out)
-    return text.translate(str.maketrans(src, dst))
+    return re.sub(MARKS_RE, "", text.translate(str.maketrans(src, dst)))
 
 
 def ascii_fold(col: Column | str) -> Column:
     """Transliterate Latin letters to ASCII: accents go, ``ß`` becomes ``ss``.
 
-    Letters of other scripts are left unchanged.
+    Accents written as combining marks go too.  Letters of other scripts are
+    left unchanged, and plain ASCII text passes untouched.
     """
     c = F.col(col) if isinstance(col, str) else col
     expand, src, dst = fold_tables()
+    folded = c
     for ch, out in expand.items():
-        c = F.replace(c, F.lit(ch), F.lit(out))
-    return F.translate(c, src, dst)
+        folded = F.replace(folded, F.lit(ch), F.lit(out))
+    folded = F.regexp_replace(F.translate(folded, src, dst), MARKS_RE, "")
+    return F.when(c.rlike(r"[^\x00-\x7F]"), folded).otherwise(c)
 
 
 def strip_whitespace(col: Column | str) -> Column:
@@ -104,59 +111,20 @@ def strip_punctuation(col: Column | str) -> Column:
     return F.regexp_replace(c, r"(?U)[^\w\s]", "")
 
 
-def change_case(col: Column | str, case: str = "upper") -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    if case == "upper":
-        return F.upper(c)
-    if case == "lower":
-        return F.lower(c)
-    return c
-
-
-def clean_text(
-    col: Column | str,
-    case: str = "upper",
-    space: str = "keep",
-    alfanum: str = "remove",
-    final_strip: bool = False,
-) -> Column:
-    """Value cleaning: fold, strip, change case, optionally replace spaces,
-    then delete punctuation.  Nulls stay null.  An unrecognised option value
-    skips its step.  ``final_strip`` strips again after punctuation removal."""
-    c = ascii_fold(col)
-    c = strip_whitespace(c)
-    c = change_case(c, case)
-    if space == "replace":
-        c = F.replace(c, F.lit(" "), F.lit("_"))
-    if alfanum == "remove":
-        c = strip_punctuation(c)
-    if final_strip:
-        c = strip_whitespace(c)
-    return c
-
-
-def normalize_name_python(
-    name: str, case: str = "lower", space: str = "replace", alfanum: str = "replace"
-) -> str:
-    """Normalise one column name: fold, strip, change case, spaces to ``_``,
-    then other non-alphanumerics removed or turned into ``_``."""
-    out = fold_python(name).strip()
-    if case == "lower":
-        out = out.lower()
-    elif case == "upper":
-        out = out.upper()
-    if space == "replace":
-        out = out.replace(" ", "_")
-    if alfanum == "replace":
-        out = re.sub(r"[^A-Za-z0-9_ ]", "_", out)
-    elif alfanum == "remove":
-        out = re.sub(r"[^A-Za-z0-9_ ]", "", out)
-    return out
+def clean_text(col: Column | str, final_strip: bool = False) -> Column:
+    """Value cleaning: fold accents, strip, upper-case, delete punctuation.
+    Nulls stay null.  ``final_strip`` strips again what then stands free."""
+    c = strip_punctuation(F.upper(strip_whitespace(ascii_fold(col))))
+    return strip_whitespace(c) if final_strip else c
+
+
+def normalize_name_python(name: str) -> str:
+    """A safe column name: folded, stripped, in lower case, and ``_`` for
+    whatever is no ASCII letter, digit or underscore."""
+    return re.sub("[^a-z0-9_]", "_", fold_python(name).strip().lower())
 
 
 def normalize_name(col: Column | str) -> Column:
-    """Column-expression twin of :func:`normalize_name_python` with defaults."""
+    """Column-expression twin of :func:`normalize_name_python`."""
     c = strip_whitespace(ascii_fold(col))
-    c = F.lower(c)
-    c = F.replace(c, F.lit(" "), F.lit("_"))
-    return F.regexp_replace(c, r"[^A-Za-z0-9_]", "_")
+    return F.regexp_replace(F.lower(c), "[^a-z0-9_]", "_")

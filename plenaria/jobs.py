@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plenaria.config import apply_recommended_conf, run_dir
+from plenaria.config import apply_recommended_conf, run_dir, session_root
 from plenaria.operators import quality
 from plenaria.plans import analysis, graph, incremental, ingest, models
 from plenaria.plans import warehouse as wh
@@ -79,7 +79,7 @@ def alignment_overall_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alignment_quarterly_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _build(spark, tables_dir).table(spark, "alignment_quarterly_mart")
+    return _build(spark, tables_dir, "alignment_quarterly_mart").table(spark, "alignment_quarterly_mart")
 
 
 def warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,6 +229,20 @@ def member_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_csv(spark, path, members.schema)
 
 
+def raw_table_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data tests of the raw tables' ids, on every row as it was loaded."""
+    raw = _raw(spark, tables_dir, *wh.RAW_INPUTS)
+    return quality.table_tests(raw, [
+        ("member_raw", "id", "not_null"), ("member_raw", "id", "unique"), ("alignment_raw", "id", "not_null"),
+        ("crosswalk_raw", "id_parlamentar", "not_null"), ("crosswalk_raw", "id_parlamentar_voz", "not_null"),
+    ])
+
+
+def crosswalk_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alignment ids that appear, vanish or change chamber ids between loads."""
+    return graph.crosswalk_changes(_read(spark, tables_dir, "crosswalk_loads"))
+
+
 # Landing and ingest.
 
 def member_landing_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,10 +291,10 @@ def member_ingest_incremental(
     load_ts: _dt.datetime = ingest.DEFAULT_LOAD_TS,
 ) -> DataFrame:
     responses = _read(spark, tables_dir, "member_responses")
-    tag = run_dir(spark, "incremental").rsplit("-", 1)[-1]
     tables = incremental.IncrementalTables(
-        raw=f"raw.members_incremental_{tag}", landing=f"landing.members_incremental_{tag}",
-        watermark=f"landing.members_incremental_watermark_{tag}",
+        raw=_scoped("raw", "members_incremental", tables_dir),
+        landing=_scoped("landing", "members_incremental", tables_dir),
+        processed=_scoped("landing", "members_incremental_processed", tables_dir),
     )
     incremental.refresh_members(spark, responses.where(F.col("fetched_at") < F.lit(cutoff)), tables, cutoff)
     return incremental.refresh_members(spark, responses.where(F.col("fetched_at") >= F.lit(cutoff)), tables, load_ts)
@@ -401,7 +415,7 @@ def normalize_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = staged_csv.header_names(_read(spark, tables_dir, "staged_files")).checkpoint(eager=True)
     clashes = names.groupBy("normalized").agg(F.array_sort(F.collect_set("raw_name")).alias("raw")).where(
         F.size("raw") > 1
-    ).limit(5).collect()
+    ).collect()
     if clashes:
         detail = "; ".join(f"{r['raw']} -> {r['normalized']!r}" for r in clashes)
         raise ValueError(f"header names collide after normalisation: {detail}")
@@ -426,36 +440,38 @@ def member_staged_load(spark: SparkSession, tables_dir: str, load_ts: _dt.dateti
 # Streaming.
 
 def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, object]:
-    """The input table itself as a file stream: its path and schema.  Each
-    of its files arrives as its own micro-batch."""
+    """The input table itself as a file stream: its path and schema."""
     apply_recommended_conf(spark)
     return stream_path(tables_dir, name), read_table(spark, tables_dir, name).schema
 
 
+def _stream_state(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The folder of a stream's progress and files.  It is the same for each run
+    over one input folder, so a restarted stream goes on where it stopped.  It
+    lives as long as the catalog tables that the streams write."""
+    return f"{session_root(spark)}/{_scoped('streams', name, tables_dir)}"
+
+
 def member_landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     path, schema = _stream_source(spark, tables_dir, "member_responses")
-    run = run_dir(spark, "member-landing-stream")
-    tag = run.rsplit("-", 1)[-1]
     return streams.member_landing_stream(
-        spark, path, schema, f"{run}/checkpoint",
-        landing_table=f"landing.member_documents_stream_{tag}",
-        reject_table=f"quarantine.member_responses_stream_{tag}", max_files_per_trigger=1,
+        spark, path, schema, _stream_state(spark, tables_dir, "member_landing"),
+        landing_table=_scoped("landing", "member_documents_stream", tables_dir),
+        reject_table=_scoped("quarantine", "member_responses_stream", tables_dir),
     )
 
 
 def alignment_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     path, schema = _stream_source(spark, tables_dir, "alignment_docs")
-    run = run_dir(spark, "alignment-ingest-stream")
+    state = _stream_state(spark, tables_dir, "alignment_ingest")
     return streams.alignment_ingest_stream(
-        spark, path, schema, f"{run}/checkpoint", f"{run}/rows", f"{run}/rejects", max_files_per_trigger=1
+        spark, path, schema, f"{state}/checkpoint", f"{state}/rows", f"{state}/rejects"
     )
 
 
 def alignment_docs_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     path, schema = _stream_source(spark, tables_dir, "alignment_docs")
-    run = run_dir(spark, "alignment-dedup-stream")
-    tag = run.rsplit("-", 1)[-1]
     return streams.alignment_docs_stream_dedup(
-        spark, path, schema, f"{run}/checkpoint", table=f"landing.alignment_documents_dedup_{tag}",
-        max_files_per_trigger=1,
+        spark, path, schema, _stream_state(spark, tables_dir, "alignment_dedup"),
+        table=_scoped("landing", "alignment_documents_dedup", tables_dir),
     )

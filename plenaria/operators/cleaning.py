@@ -6,61 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plenaria.functions.text import clean_text, normalize_name_python, strip_whitespace
+from plenaria.functions.text import clean_text, normalize_name_python
 
-_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+def normalized_names(names: list[str]) -> list[str]:
+    """Normalise all names; raise when two different ones collide."""
+    raw_of: dict[str, str] = {}
+    for raw in names:
+        other = raw_of.setdefault(normalize_name_python(raw), raw)
+        if other != raw:
+            raise ValueError(f"column names {other!r} and {raw!r} both normalise to {normalize_name_python(raw)!r}")
+    return [normalize_name_python(n) for n in names]
 
 
-def normalized_names(
-    names: list[str], cols: list[str] | None = None, case: str = "lower",
-    space: str = "replace", alfanum: str = "replace",
-) -> list[str]:
-    """Normalise all (or the listed) names; raise when two collide."""
-    targets = set(cols or names)
-    out = [normalize_name_python(n, case, space, alfanum) if n in targets else n for n in names]
-    seen: dict[str, str] = {}
-    for raw, new in zip(names, out):
-        if new in seen and seen[new] != raw:
-            raise ValueError(f"column names {seen[new]!r} and {raw!r} both normalise to {new!r}")
-        seen[new] = raw
-    return out
-
-
-def normalize_column_names(
-    df: DataFrame, cols: list[str] | None = None, case: str = "lower",
-    space: str = "replace", alfanum: str = "replace",
-) -> DataFrame:
-    """Rename columns to safe names: folded, stripped, lower case, spaces and
-    other non-alphanumerics turned into ``_``.  A collision raises."""
-    return df.toDF(*normalized_names(df.columns, cols, case, space, alfanum))
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    """Give every column a safe name.  A collision raises."""
+    return df.toDF(*normalized_names(df.columns))
 
 
 def _text_columns(df: DataFrame, cols: list[str]) -> list[str]:
-    types = dict((f.name, f.dataType) for f in df.schema.fields)
-    return [c for c in cols if c in types and isinstance(types[c], T.StringType)]
+    return [f.name for f in df.schema.fields if f.name in cols and isinstance(f.dataType, T.StringType)]
 
 
-def normalize_values(
-    df: DataFrame, cols: list[str] | None = None, case: str = "upper",
-    space: str = "keep", alfanum: str = "remove", final_strip: bool = False,
-) -> DataFrame:
+def normalize_values(df: DataFrame, cols: list[str] | None = None, final_strip: bool = False) -> DataFrame:
     """Clean the text of all (or the listed) string columns in one projection.
-    Numeric and other non-text columns are left alone; nulls stay null."""
+    Other columns are left alone; nulls stay null."""
     targets = _text_columns(df, cols or df.columns)
-    return df.withColumns(
-        {c: clean_text(F.col(f"`{c}`"), case, space, alfanum, final_strip) for c in targets}
-    )
+    return df.withColumns({c: clean_text(F.col(f"`{c}`"), final_strip) for c in targets})
 
 
-def normalize_values_except(
-    df: DataFrame, keep: list[str], case: str = "upper", space: str = "keep", alfanum: str = "remove",
-) -> DataFrame:
+def normalize_values_except(df: DataFrame, keep: list[str]) -> DataFrame:
     """Clean every string column not listed in ``keep``, then strip again so
     whitespace exposed by punctuation removal goes too.  Unknown names in
     ``keep`` are ignored."""
-    targets = [c for c in df.columns if c not in set(keep)]
-    return normalize_values(df, targets, case, space, alfanum, final_strip=True)
-
-
-def strip_all(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.withColumns({c: strip_whitespace(F.col(c)) for c in _text_columns(df, cols)})
+    return normalize_values(df, [c for c in df.columns if c not in keep], final_strip=True)

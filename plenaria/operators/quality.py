@@ -214,3 +214,20 @@ def schema_profile(df: DataFrame) -> DataFrame:
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """Bag union by column name; untyped nulls take the other side's type."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def table_tests(tables: dict[str, DataFrame], tests: list[tuple[str, str, str]]) -> DataFrame:
+    """One report row per (table, column, test), test being ``not_null`` or
+    ``unique``: the failures, as rows or as repeated values, and whether there
+    are none."""
+    reports = []
+    for table, col, test in tests:
+        if test == "not_null":
+            failures = tables[table].agg(F.count_if(F.col(col).isNull()).alias("failures"))
+        else:
+            failures = check_unique(tables[table], col).agg(F.count(F.lit(1)).alias("failures"))
+        reports.append(failures.select(
+            F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), F.lit(test).alias("test"),
+            F.col("failures").cast("bigint").alias("failures"), (F.col("failures") == 0).alias("passed"),
+        ))
+    return reduce(DataFrame.unionByName, reports)

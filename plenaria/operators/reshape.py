@@ -1,15 +1,11 @@
-"""Reshaping: flatten nested records, prune and rename by pattern, unpivot."""
+"""Reshaping: flatten nested records, unpivot."""
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plenaria.functions.scalars import DATE_RE
-
 
 def _leaves(dtype: T.StructType, prefix: tuple[str, ...] = ()) -> list[tuple[str, ...]]:
     out = []
@@ -34,23 +30,6 @@ def flatten_nested(df: DataFrame, sep: str = ".") -> DataFrame:
     return df.select(*cols)
 
 
-def select_by_pattern(df: DataFrame, drop_if: str = "trimestral", unless: str = "total") -> DataFrame:
-    """Keep a column unless its name contains ``drop_if`` without ``unless``."""
-    return df.select(*[f"`{c}`" for c in df.columns if not (drop_if in c and unless not in c)])
-
-
-def rename_by_regex(df: DataFrame, contains: str = "trimestral", pattern: str = DATE_RE) -> DataFrame:
-    """Rename each column containing ``contains`` to the first match of
-    ``pattern`` in its name; a column without a match keeps its name."""
-    mapping = {}
-    for c in df.columns:
-        if contains in c:
-            m = re.search(pattern, c)
-            if m:
-                mapping[c] = m.group(0)
-    return df.withColumnsRenamed(mapping)
-
-
 def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Drop rows whose key columns are null (or NaN)."""
     return df.na.drop(subset=keys)

@@ -12,9 +12,12 @@ lost executor's work be recovered from the shared folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plenaria.functions.scalars import trimmed_int
+
+
 def crosswalk_components(crosswalk: DataFrame) -> DataFrame:
     """One row per node on an edge: node_kind, node_id, component_id (the
     smallest congresso id in its component) and component_size."""
@@ -55,3 +58,35 @@ def crosswalk_components(crosswalk: DataFrame) -> DataFrame:
         "node_kind", F.col("node_id").cast("int"), F.col("label").cast("int").alias("component_id"),
         F.col("component_size").cast("bigint"),
     )
+
+
+def crosswalk_changes(loads: DataFrame) -> DataFrame:
+    """Compare each full load of the crosswalk with the one before it.
+
+    One row per alignment id and load that differ: ``added`` or ``removed``
+    when only the later or only the earlier load lists the id, ``remapped``
+    when its set of chamber ids changed."""
+    listed = loads.select(
+        trimmed_int("id_parlamentar_voz").alias("id_deputado_radar"),
+        trimmed_int("id_parlamentar").alias("chamber_id"), "data_carga",
+    )
+    # One row per load: few, however large the loads are.
+    dates = loads.select("data_carga").distinct()
+    pairs = dates.select("data_carga", F.lag("data_carga").over(Window.orderBy("data_carga")).alias("previous_load"))
+    pairs = pairs.where("previous_load is not null")
+    ids = listed.where("id_deputado_radar is not null").groupBy("id_deputado_radar", "data_carga").agg(
+        F.array_sort(F.collect_set("chamber_id")).alias("ids")
+    )
+    new = ids.withColumnRenamed("ids", "new").join(pairs, "data_carga")
+    old = ids.select("id_deputado_radar", F.col("data_carga").alias("previous_load"), F.col("ids").alias("old"))
+    old = old.join(pairs, "previous_load")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("remapped")
+    none = F.array().cast("array<int>")
+    return (
+        new.join(old, ["id_deputado_radar", "data_carga", "previous_load"], "full")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(
+            "id_deputado_radar", "data_carga", "previous_load", change.alias("change"),
+            F.coalesce("old", none).alias("old_ids"), F.coalesce("new", none).alias("new_ids"),
+        )
+    )

@@ -1,7 +1,7 @@
 """Incremental refresh of the raw member table.
 
-Each run processes only responses fetched at or after the stored watermark,
-picks per member key the newest landed document of the run, and merges by
+Each run processes only responses that no earlier run has seen, by their ids,
+so one that arrives late is not missed whatever its fetch time.  It picks per member key the newest landed document of the run, and merges by
 member key:
 
 * a key whose new document is newer (fetched_at, then response_id) than the
@@ -11,7 +11,7 @@ member key:
 
 The raw table and the landing state are partitioned by a hash bucket of the
 member key, and only buckets that receive a newer document are rewritten.
-Writes happen in the order raw table, landing state, watermark, and each run
+Writes happen in the order raw table, landing state, processed ids, and each run
 is idempotent, so a run stopped anywhere and started again gives the same
 table.
 """
@@ -26,37 +26,31 @@ from pyspark.sql import functions as F
 
 from plenaria.config import apply_recommended_conf, ensure_layer
 from plenaria.plans import ingest
-from plenaria.sinks.tables import BUCKET, bucket_count, remember_buckets, upsert_latest, with_bucket
+from plenaria.sinks.tables import BUCKET, bucket_count, overwrite_partitions, remember_buckets, upsert_latest, with_bucket
 
 
 @dataclass(frozen=True)
 class IncrementalTables:
     raw: str
     landing: str
-    watermark: str
+    processed: str
 
 
 def _exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def read_watermark(spark: SparkSession, tables: IncrementalTables):
-    if not _exists(spark, tables.watermark):
-        return None
-    row = spark.table(tables.watermark).agg(F.max("processed_until")).first()
-    return row[0] if row else None
-
-
 def refresh_members(
     spark: SparkSession, responses: DataFrame, tables: IncrementalTables, load_ts: dt.datetime
 ) -> DataFrame:
     """Run one incremental refresh over ``responses``; return the raw table."""
     apply_recommended_conf(spark)
-    for name in (tables.raw, tables.landing, tables.watermark):
+    for name in (tables.raw, tables.landing, tables.processed):
         ensure_layer(spark, name.split(".")[0])
 
-    mark = read_watermark(spark, tables)
-    todo = responses if mark is None else responses.where(F.col("fetched_at") >= F.lit(mark))
+    todo = responses
+    if _exists(spark, tables.processed):
+        todo = responses.join(spark.table(tables.processed), "response_id", "left_anti")
     candidates = ingest.member_landing_latest(todo, keep_file_name=True)
     if _exists(spark, tables.landing):
         stored = spark.table(tables.landing).select(
@@ -83,7 +77,7 @@ def refresh_members(
         touched = changed_keys.select(BUCKET).distinct()
         kept = table.join(touched, BUCKET, "left_semi").join(changed_keys.select("member_key"), "member_key", "left_anti")
         merged = kept.unionByName(new_rows.select(*table.columns)).select(*table.columns).checkpoint(eager=True)
-        merged.write.mode("overwrite").insertInto(tables.raw)
+        overwrite_partitions(merged, tables.raw)
         # Buckets whose rows were all removed are not rewritten by a dynamic
         # overwrite; drop them explicitly.  At most one per bucket.
         emptied = touched.join(merged.select(BUCKET).distinct(), BUCKET, "left_anti").collect()
@@ -94,7 +88,6 @@ def refresh_members(
         annotated.select("member_key", "response_id", "fetched_at"), tables.landing,
         ["member_key"], ["fetched_at", "response_id"], buckets,
     )
-    until = todo.agg(F.max("fetched_at").alias("processed_until"))
-    if until.first()[0] is not None:
-        until.write.mode("append").format("parquet").saveAsTable(tables.watermark)
+    seen = todo.select("response_id").checkpoint(eager=True)
+    seen.write.mode("append").format("parquet").saveAsTable(tables.processed)
     return spark.table(tables.raw).select(*ingest.MEMBER_COLUMNS, "arquivo_origem", "data_carga")

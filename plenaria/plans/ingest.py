@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plenaria.config import keep_where, spread
+from plenaria.config import keep_where
 from plenaria.functions.scalars import is_success, leading_digits_key, whole_number
 from plenaria.functions.text import clean_text
 from plenaria.operators.cleaning import normalized_names
@@ -91,12 +91,18 @@ def member_rejected_responses(responses: DataFrame) -> DataFrame:
 
 def clean_member_values(flat: DataFrame) -> DataFrame:
     """Clean every text column except links, e-mails, dates and phones: fold
-    accents, strip, upper-case, delete punctuation, strip again."""
-    keep = set(UNCLEANED_MEMBER_COLUMNS)
-    text_cols = [f.name for f in flat.schema.fields if f.dataType.simpleString() == "string"]
-    return flat.withColumns(
-        {c: clean_text(F.col(c), final_strip=True) for c in text_cols if c in MEMBER_COLUMNS and c not in keep}
-    )
+    accents, strip, upper-case, delete punctuation, strip again.
+
+    Identifiers are converted from the text as written, since a deleted sign or
+    decimal point would give another number.  Only a ``cpf`` that is no number
+    as written is cleaned first: it may hold dots and a dash."""
+    keep = {*UNCLEANED_MEMBER_COLUMNS, *WHOLE_NUMBER_COLUMNS}
+    text_cols = [f.name for f in flat.schema.fields if f.dataType.simpleString() == "string" and f.name in MEMBER_COLUMNS]
+    cleaned = {c: clean_text(F.col(c), final_strip=True) for c in text_cols if c not in keep}
+    if "cpf" in text_cols:
+        is_number = F.col("cpf").try_cast("double").isNotNull()
+        cleaned["cpf"] = F.when(is_number, F.col("cpf")).otherwise(clean_text(F.col("cpf"), final_strip=True))
+    return flat.withColumns(cleaned)
 
 
 def annotate_member_documents(latest: DataFrame) -> DataFrame:
@@ -105,7 +111,7 @@ def annotate_member_documents(latest: DataFrame) -> DataFrame:
     Adds ``_violations`` (array of column_name/check_name); a document whose
     ``dados`` is not an object has the single violation ``dados``/``no_data``.
     """
-    parsed = spread(latest).withColumn("_d", L.parse_member_body("body"))
+    parsed = latest.withColumn("_d", L.parse_member_body("body"))
     flat = parsed.select(
         "member_key", "response_id", "fetched_at", "file_name",
         F.col("_d").isNotNull().alias("_has_data"),
@@ -348,6 +354,7 @@ def staged_member_lines(files: DataFrame) -> DataFrame:
     return lines.select(
         "file_id", "file_name", "line_no",
         leading_digits_key("file_name").alias("member_key"),
+        F.col("fields").isNull().alias("_ambiguous"),
         *[F.try_element_at(F.col("fields"), F.lit(c)).alias(c) for c in MEMBER_COLUMNS],
     )
 
@@ -356,16 +363,16 @@ def annotate_staged_lines(files: DataFrame) -> DataFrame:
     """Clean, convert and check every staged line; ``redesocial`` stays the
     list text as written."""
     lines = staged_member_lines(files)
-    keep = set(UNCLEANED_MEMBER_COLUMNS) | {"redesocial"}
-    cleaned = lines.withColumns(
-        {c: clean_text(F.col(c), final_strip=True) for c in MEMBER_COLUMNS if c not in keep}
-    )
+    cleaned = clean_member_values(lines.withColumnRenamed("redesocial", "_links")).withColumnRenamed("_links", "redesocial")
     annotated = annotate(cleaned, member_contract("string"), coerce=WHOLE_NUMBER_COLUMNS)
     no_key = F.array(F.struct(F.lit("file_name").alias("column_name"), F.lit("no_member_key").alias("check_name")))
+    twice = F.array(F.struct(F.lit("header").alias("column_name"), F.lit("repeated_name").alias("check_name")))
     return annotated.withColumn(
         "_violations",
-        F.when(F.col("member_key").isNull(), F.array_union(no_key, F.col("_violations"))).otherwise(F.col("_violations")),
-    )
+        F.when(F.col("_ambiguous"), twice)
+        .when(F.col("member_key").isNull(), F.array_union(no_key, F.col("_violations")))
+        .otherwise(F.col("_violations")),
+    ).drop("_ambiguous")
 
 
 def staged_file_verdicts(annotated: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def _mae(df: DataFrame, col: str) -> float:
 def alignment_forecast(latest: DataFrame) -> DataFrame:
     """One row per member with a value in the latest quarter T and at least
     two earlier quarters: the predicted and the actual T value."""
-    feats = lag_features(latest).where(F.col("n_before") >= 2).cache()
+    feats = lag_features(latest).where(F.col("n_before") >= 2).checkpoint(eager=True)
     quarters = [r[0] for r in feats.select("trimestre").distinct().orderBy(F.col("trimestre").desc()).limit(2).collect()]
     target = quarters[0]
     test = feats.where(F.col("trimestre") == target)
@@ -68,7 +68,7 @@ def alignment_forecast(latest: DataFrame) -> DataFrame:
         check_q = quarters[1]
         train_early = history.where(F.col("trimestre") < check_q)
         check = history.where(F.col("trimestre") == check_q)
-        if train_early.limit(10).count() >= 10 and check.limit(1).count():
+        if not train_early.isEmpty() and not check.isEmpty():
             assembler, model = _fit(train_early)
             checked = _predict(assembler, model, check)
             use_model = _mae(checked, "predicted") <= _mae(checked, "last_value")
@@ -78,7 +78,6 @@ def alignment_forecast(latest: DataFrame) -> DataFrame:
         out = _predict(assembler, model, test)
     else:
         out = test.withColumn("predicted", F.col("last_value"))
-    feats.unpersist()
     return out.select(
         F.col("id").cast("int").alias("id"),
         F.col("predicted").cast("double").alias("predicted"),
@@ -114,8 +113,7 @@ def alignment_clusters(latest: DataFrame, party: DataFrame, k: int = 4, seed: in
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     assembled = assembler.transform(profile)
     scaled = scaler.fit(assembled).transform(assembled)
-    n = scaled.count()
-    kmeans = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster")
+    kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")
     clustered = kmeans.fit(scaled).transform(scaled)
     return clustered.join(party, clustered["id"].cast("bigint") == party["id"], "left").select(
         clustered["id"].cast("int").alias("id"),

@@ -26,7 +26,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plenaria.config import apply_recommended_conf, ensure_layer
+from plenaria.config import apply_recommended_conf, ensure_layer, run_dir
 from plenaria.operators.quality import column_tests
 
 _LINKS = "trim(split_part(redesociais_text, ',', {i}))"
@@ -55,8 +55,8 @@ SELECT
   ultimostatus_gabinete_telefone AS telefone_gabinete_atual,
   CASE WHEN length(cpf_text) IN (9, 10) THEN lpad(cpf_text, 11, '0') ELSE cpf_text END AS cpf,
   sexo,
-  try_to_date(datanascimento, 'yyyy-M-d') AS data_nascimento,
-  try_to_date(datafalecimento, 'yyyy-M-d') AS data_falecimento,
+  to_date(datanascimento, 'yyyy-M-d') AS data_nascimento,
+  to_date(datafalecimento, 'yyyy-M-d') AS data_falecimento,
   ufnascimento AS uf_nascimento,
   municipionascimento AS municipio_nascimento,
   ultimostatus_siglauf AS uf_atual,
@@ -113,7 +113,11 @@ SELECT DISTINCT
   t.total_votos_contra_governo,
   t.perc_governismo,
   t.data_carga
-FROM {alignment_typed} AS t
+FROM (
+  -- The overall figures repeat in every quarter's row: reduce before the join.
+  SELECT DISTINCT id, total_votos_favor_governo, total_votos_contra_governo, perc_governismo, data_carga
+  FROM {alignment_typed}
+) AS t
 JOIN {member_crosswalk} AS c
   ON t.id = c.id_deputado_radar
 """
@@ -248,30 +252,38 @@ class BuildResult:
 def publish_model(spark: SparkSession, model: Model, names: dict[str, str]) -> str:
     """Publish one model in the database named after its layer.
 
-    Bronze and gold become persistent views over catalog tables; silver is
-    written as a managed Parquet table in one overwrite.
+    Bronze and gold become persistent views over catalog tables.  Silver is
+    written to a new folder, to which the table is then switched, so frames
+    read from an earlier build keep their files.
     """
     ensure_layer(spark, model.layer)
     qualified = f"{model.layer}.{model.name}"
     sql = model.sql.format(**{i: names[i] for i in model.inputs})
     if model.layer == "silver":
-        spark.sql(sql).write.mode("overwrite").format("parquet").saveAsTable(qualified)
+        folder = run_dir(spark, f"{model.layer}-{model.name}")
+        spark.sql(sql).write.parquet(folder)
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{folder}'")
     else:
         spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {sql}")
     return qualified
 
 
 def build_warehouse(spark: SparkSession, sources: dict[str, str], upto: str | None = None) -> BuildResult:
-    """Build every model in order from catalog tables named in ``sources``
-    (keys ``member_raw``, ``alignment_raw``, ``crosswalk_raw``), then run the
-    data tests on the member dimension.  Test failures are reported in the
+    """Build model ``upto`` and those it needs, or every model, in order from
+    catalog tables named in ``sources`` (keys ``member_raw``, ``alignment_raw``,
+    ``crosswalk_raw``), then run the data tests on the member dimension if it
+    was built.  Test failures are reported in the
     returned frame, never raised."""
     apply_recommended_conf(spark)
     names = dict(sources)
+    needed = {upto} if upto else set(MODELS_BY_NAME)
+    for model in reversed(MODELS):
+        if model.name in needed:
+            needed.update(model.inputs)
     for model in MODELS:
-        names[model.name] = publish_model(spark, model, names)
-        if model.name == upto:
-            break
+        if model.name in needed:
+            names[model.name] = publish_model(spark, model, names)
     tests = (
         warehouse_tests(spark.table(names["member_dimension"]))
         if "member_dimension" in names

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plenaria.functions.scalars import is_success
+from plenaria.functions.scalars import is_json_object, is_success
 from plenaria.operators.latest import latest_by_key
 
 RESPONSE_SCHEMA = "key string, url string, status int, body string, error string"
@@ -32,7 +32,8 @@ DEFAULT_HEADERS = {"Accept": "application/json"}
 
 
 def parses_as_json(body):
-    return F.try_parse_json(body).isNotNull()
+    """Whether the text is one JSON value; repeated keys are allowed."""
+    return is_json_object(F.concat(F.lit('{"value":'), body, F.lit("}")))
 
 
 def finish(responses: DataFrame) -> DataFrame:
@@ -74,8 +75,8 @@ class HttpTransport:
                             text = resp.read().decode("utf-8", errors="replace")
                             out.append((row.key, row.url, resp.status, text, None))
                     except urllib.error.HTTPError as exc:
-                        text = exc.read().decode("utf-8", errors="replace") if exc.fp else None
-                        out.append((row.key, row.url, exc.code, text, None))
+                        # The status counts; the error's own body may be unreadable.
+                        out.append((row.key, row.url, exc.code, None, None))
                     except Exception as exc:  # transport failure: record it and go on
                         out.append((row.key, row.url, None, None, f"transport: {type(exc).__name__}"))
                 yield pd.DataFrame(out, columns=["key", "url", "status", "body", "error"])

@@ -74,7 +74,8 @@ def csv_fields(files: DataFrame) -> DataFrame:
 
 def bound_lines(files: DataFrame) -> DataFrame:
     """One row per data line with a ``fields`` map from normalised header name
-    to value, so columns bind by name and never by position."""
+    to value, so columns bind by name and never by position.  The map is null
+    where a header names a column twice."""
     parsed = parsed_files(files)
     lines = parsed.select(
         "file_id", "file_name", "header", F.posexplode("lines").alias("_i", "_vals")
@@ -84,7 +85,7 @@ def bound_lines(files: DataFrame) -> DataFrame:
     return lines.select(
         "file_id", "file_name",
         (F.col("_i") + 1).cast("int").alias("line_no"),
-        F.map_from_arrays(names, padded).alias("fields"),
+        F.when(F.size(F.array_distinct(names)) == F.size(names), F.map_from_arrays(names, padded)).alias("fields"),
     )
 
 

@@ -28,18 +28,13 @@ def register_source(
 ) -> str:
     """Declare an existing Parquet path as the external table ``layer.name``.
 
-    Only catalog metadata changes; the data stays where it is.  Returns the
-    qualified name.
+    The table is declared anew each time, so it always names this very path
+    and lists the files that are there now.  Only catalog metadata changes;
+    the data stays where it is.  Returns the qualified name.
     """
     ensure_layer(spark, layer)
     qualified = f"{layer}.{name}"
-    if spark.catalog.tableExists(qualified):
-        current = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where(
-            "col_name = 'Location'"
-        ).collect()
-        if current and current[0]["data_type"].rstrip("/").endswith(path.rstrip("/").split(":", 1)[-1]):
-            return qualified
-        spark.sql(f"DROP TABLE {qualified}")
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
     return qualified
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from plenaria.config import apply_recommended_conf, ensure_layer, keep_where
 from plenaria.plans import ingest
-from plenaria.sinks.tables import read_upserted, upsert_latest
+from plenaria.sinks.tables import overwrite_partitions, read_upserted, upsert_latest
 from plenaria.sources.landing import grid_from_documents
 
 
@@ -36,7 +36,7 @@ def write_batch_partition(df: DataFrame, table: str) -> None:
     if not spark.catalog.tableExists(table):
         df.write.mode("overwrite").format("parquet").partitionBy("batch_id").saveAsTable(table)
     else:
-        df.write.mode("overwrite").insertInto(table)
+        overwrite_partitions(df, table)
 
 
 def _stream_source(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
@@ -116,11 +116,12 @@ def alignment_docs_stream_dedup(
     apply_recommended_conf(spark)
     ensure_layer(spark, table.split(".")[0])
     docs = _stream_source(spark, source_path, schema, max_files_per_trigger)
-    grouped = docs.groupBy("url", "body").agg(
+    # State is keyed by a digest, so it does not hold the documents.
+    grouped = docs.groupBy("url", F.sha2("body", 256).alias("body_sha256")).agg(
         F.min(F.struct("fetched_at", "doc_id")).alias("_first"),
         F.count(F.lit(1)).alias("copies"),
     ).select(
-        "url", F.sha2("body", 256).alias("body_sha256"),
+        "url", "body_sha256",
         F.col("_first.doc_id").alias("doc_id"), F.col("_first.fetched_at").alias("fetched_at"), "copies",
     )
 

@@ -88,16 +88,9 @@ def test_flatten_nested_keeps_lists_whole(spark):
     assert tuple(out.first()) == (1, "x", None, [1, 2])
 
 
-def test_select_rename_and_drop_null_keys(spark):
-    df = spark.createDataFrame(
-        [(1.0, 10.0, 20.0, 3.0), (None, 1.0, 2.0, 3.0), (float("nan"), 1.0, 2.0, 3.0)],
-        "id double, `trimestral.2023-03-31.total` double, `trimestral.2023-03-31.n` double, total double",
-    )
-    kept = reshape.select_by_pattern(df)
-    assert kept.columns == ["id", "trimestral.2023-03-31.total", "total"]
-    renamed = reshape.rename_by_regex(kept)
-    assert renamed.columns == ["id", "2023-03-31", "total"]
-    assert [r["id"] for r in reshape.drop_null_keys(renamed, ["id"]).collect()] == [1.0]
+def test_drop_null_keys(spark):
+    df = spark.createDataFrame([(1.0, 3), (None, 3), (float("nan"), 3)], "id double, n int")
+    assert [r["id"] for r in reshape.drop_null_keys(df, ["id"]).collect()] == [1.0]
 
 
 def test_unpivots_keep_nulls(spark):
