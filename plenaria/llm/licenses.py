@@ -1,6 +1,6 @@
 """Licences of files: from their own text, or inherited from a directory.
 
-Lines of a file are compared with licence templates by the cosine of sparse
+Stretches of a file are compared with licence templates by the cosine of sparse
 TF-IDF vectors.  A file without a licence of its own takes that of the nearest
 directory above it that holds a licence file.
 """
@@ -8,16 +8,18 @@ directory above it that holds a licence file.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plenaria.llm.words import text_groups
 
-# Notices and opening clauses by which common licences are recognised, by SPDX
+# Notices and clauses by which common licences are recognised, by SPDX
 # identifier.
 TEMPLATES = {
     "Apache-2.0": [
@@ -44,9 +46,16 @@ TEMPLATES = {
     ],
     "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0"],
 }
-# A line is only compared if it holds one of these.
-MARKERS = (b"licen", b"permission is", b"permitted", b"redistribut")
+for _name, _texts in TEMPLATES.items():
+    _texts += [f"SPDX-License-Identifier: {_name}", f"{_name} license"]
+
+# Every template holds such a term; only its surroundings are compared.
+ANCHOR = re.compile(rb"licen[sc]|permission|permitted|redistribut")
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([.-][^/]*)?$"
+# Words that name a licence.  Like version numbers and the parts of the SPDX
+# identifier, they must stand in the text if they stand in the template.
+NAMES = {b"gnu", b"lesser", b"mozilla", b"noncommercial"}
+LONGEST_TERM = 64  # bytes; longer ones are no words and weigh as rare ones
 
 # Lower-cases A-Z and turns ASCII signs other than letters and digits to spaces.
 _PLAIN = bytes(ord(chr(c).lower()) if chr(c).isalnum() or c > 127 else 32 for c in range(128)) + bytes(range(128, 256))
@@ -56,64 +65,124 @@ def terms(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").translate(_PLAIN).split()
 
 
-def document_frequencies(files: DataFrame, text_col: str = "text", templates: dict[str, list[str]] = TEMPLATES) -> tuple[int, dict[bytes, int]]:
-    """The number of files, and of those that hold each term of the templates."""
-    vocabulary = {t for texts in templates.values() for x in texts for t in terms(x)}
+def document_frequencies(files: DataFrame, text_col: str = "text") -> tuple[int, dict[bytes, int]]:
+    """The number of files, and of those that hold each term, for the terms that
+    at least one file in a thousand holds.  So their number depends on the
+    length of the files, not on how many there are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[bytes] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"term": pa.array(list(found), pa.binary()), "n": pa.array(list(found.values()), pa.int64())})
+
         for batch in batches:
-            found[b""] += batch.num_rows
             for _, texts in text_groups(batch.column(0)):
                 for text in texts:
-                    found.update(vocabulary.intersection(terms(text)))
-        yield pa.RecordBatch.from_pydict({"term": pa.array(list(found), pa.binary()), "n": pa.array(list(found.values()), pa.int64())})
+                    found.update([t for t in set(terms(text)) if len(t) <= LONGEST_TERM])
+                if len(found) > 300_000:
+                    yield counted()
+                    found.clear()
+        yield counted()
 
+    n_files = files.count()
     counts = files.select(F.col(text_col).cast("string").alias("text")).mapInArrow(run, "term binary, n long")
-    by_term = {bytes(r[0]): r[1] for r in counts.groupBy("term").agg(F.sum("n")).collect()}
-    return by_term.pop(b"", 0), by_term
+    often = counts.groupBy("term").agg(F.sum("n").alias("n")).where(F.col("n") >= n_files / 1000)
+    return n_files, {bytes(r["term"]): r["n"] for r in often.collect()}
 
 
 class LicenseMatcher:
-    """TF-IDF cosines of lines with the templates."""
+    """TF-IDF cosines of stretches of a text with the templates."""
 
     def __init__(self, files: int, frequencies: dict[bytes, int], templates: dict[str, list[str]] = TEMPLATES):
-        self._weight = {t: math.log((1 + files) / (1 + n)) + 1 for t, n in frequencies.items()}
-        # A term outside the templates counts as one that a single file holds.
-        self._rare = math.log((1 + files) / 2) + 1
-        self._templates = [(name, self._vector(x)) for name, texts in sorted(templates.items()) for x in texts]
-
-    def _vector(self, text: str) -> dict[bytes, float]:
-        weighed = {t: n * self._weight.get(t, self._rare) for t, n in Counter(terms(text)).items()}
-        length = math.sqrt(sum(w * w for w in weighed.values())) or 1.0
-        return {t: w / length for t, w in weighed.items()}
-
-    def best(self, text: str) -> tuple[str | None, float]:
-        """The template that a line of the text comes closest to, and the cosine;
-        of equals the first name."""
-        if not any(m in text.encode("utf-8", "surrogatepass").lower() for m in MARKERS):
+        # Terms that fewer than one file in a thousand holds weigh alike, so a
+        # match does not depend on the size of the corpus.
+        self._rare = math.log((1 + files) / (1 + files / 1000)) + 1
+        self._weight = {t: min(self._rare, math.log((1 + files) / (1 + n)) + 1) for t, n in frequencies.items()}
+        self._templates = [(name, terms(x)) for name, texts in sorted(templates.items()) for x in texts]
+        self._telling = [{t for t in x if t in NAMES or t in terms(name) or re.search(rb"\d", t)} for name, x in self._templates]
+        self._row = {t: i for i, t in enumerate(sorted({t for _, x in self._templates for t in x}), 1)}
+        # What each occurrence of a term adds to the product with each template.
+        self._product = np.zeros((len(self._row) + 1, len(self._templates)))
+        for j, (_, x) in enumerate(self._templates):
+            counts = Counter(x)
+            length = math.sqrt(sum((n * self._weight_of(t)) ** 2 for t, n in counts.items()))
+            for t, n in counts.items():
+                self._product[self._row[t], j] = n * self._weight_of(t) ** 2 / length
+        # A stretch is as long as the template, or longer by a few inserted words.
+        self._lengths = [(len(x), len(x) + 1 + len(x) // 4) for _, x in self._templates]
+        self._reach = max(b for _, b in self._lengths)
+
+    def _weight_of(self, term: bytes) -> float:
+        return self._weight.get(term, self._rare)
+
+    def _norms(self, words: list[bytes], longest: int) -> np.ndarray:
+        """Lengths of the vectors of all stretches: [number of terms, start]."""
+        n = len(words)
+        number = {t: i for i, t in enumerate(dict.fromkeys(words))}
+        ids = np.concatenate([np.array([number[t] for t in words]), np.arange(-longest, 0)])
+        squares = np.concatenate([np.array([self._weight_of(t) ** 2 for t in words]), np.zeros(longest)])
+        before = np.zeros(n + longest)  # equal terms among the last ones before each
+        norms = np.zeros((longest + 1, n))
+        for k in range(longest):
+            norms[k + 1] = norms[k] + squares[k : k + n] * (2 * before[k : k + n] + 1)
+            before[k + 1 :] += ids[k + 1 :] == ids[: -k - 1]
+        return np.sqrt(norms)
+
+    def _alike(self, words: list[bytes], threshold: float) -> Iterator[tuple[float, int, int, int]]:
+        """(cosine, start, end, template number) of all stretches that come within
+        ``threshold`` of a template and hold its telling terms."""
+        present = set(words)
+        live = [j for j, telling in enumerate(self._telling) if telling <= present]
+        if not live:
+            return
+        n, longest = len(words), max(self._lengths[j][1] for j in live)
+        norms = self._norms(words, longest)
+        rows = np.array([self._row.get(t, 0) for t in words] + [0] * longest)
+        sums = np.concatenate([np.zeros((1, len(live))), np.cumsum(self._product[rows][:, live], axis=0)])
+        for column, j in enumerate(live):
+            for size in self._lengths[j]:
+                cosines = (sums[size : size + n, column] - sums[:n, column]) / norms[size]
+                for start in np.flatnonzero(cosines >= threshold).tolist():
+                    end = min(start + size, n)
+                    if self._telling[j].issubset(words[start:end]):
+                        yield min(1.0, float(cosines[start])), start, end, j
+
+    def best(self, text: str, threshold: float = 0.6) -> tuple[str | None, float]:
+        """The licence whose template a stretch of the text comes closest to, and
+        the cosine; null and 0 if none comes within ``threshold``.  Of equals the
+        longest template counts, then the first place in the text."""
+        if not ANCHOR.search(text.encode("utf-8", "surrogatepass").lower()):
+            return None, 0.0
+        words = terms(text)
+        found = []
+        # Anchors whose surroundings touch are compared together, up to a length
+        # that keeps the arrays small.
+        groups: list[list[int]] = []
+        for i in (i for i, t in enumerate(words) if ANCHOR.search(t)):
+            if groups and i - groups[-1][1] <= 2 * self._reach and i - groups[-1][0] <= 2000:
+                groups[-1][1] = i
+            else:
+                groups.append([i, i])
+        for first, last in groups:
+            start = max(0, first - self._reach)
+            for cosine, a, b, j in self._alike(words[start : last + self._reach], threshold):
+                found.append((-round(cosine, 9), -len(self._templates[j][1]), start + a, start + b, self._templates[j][0]))
+        if not found:
             return None, 0.0
-        best, score = None, 0.0
-        for line in text.splitlines():
-            if any(m in line.encode("utf-8", "surrogatepass").lower() for m in MARKERS):
-                line_vector = self._vector(line)
-                for name, template in self._templates:
-                    cosine = sum(w * line_vector.get(t, 0.0) for t, w in template.items())
-                    if cosine > score + 1e-12:
-                        best, score = name, min(1.0, cosine)
-        return best, score
+        score, _, _, _, name = min(found)
+        return name, -score
 
 
 def own_licenses(files: DataFrame, text_col: str = "text", threshold: float = 0.6) -> DataFrame:
-    """``files`` with ``own_license`` and ``own_score``; null and 0 where no line
+    """``files`` with ``own_license`` and ``own_score``; null and 0 where nothing
     comes within ``threshold`` of a template."""
     shared = files.sparkSession.sparkContext.broadcast(LicenseMatcher(*document_frequencies(files, text_col)))
 
     @F.arrow_udf("struct<license:string,score:double>")
     def match(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            found = [shared.value.best(t) for _, texts in text_groups(column) for t in texts]
-            found = [(name, score) if score >= threshold else (None, 0.0) for name, score in found]
+            found = [shared.value.best(t, threshold) for _, texts in text_groups(column) for t in texts]
             names, scores = zip(*found) if found else ((), ())
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["license", "score"])
 
@@ -125,7 +194,7 @@ def scan_licenses(
     files: DataFrame, id_col: str = "doc_id", path_col: str = "path", text_col: str = "text", threshold: float = 0.6
 ) -> DataFrame:
     """One row per file: ``id_col``, ``path``, ``license``, ``score`` (cosine of
-    the line it was recognised by) and ``license_path``, the file that it comes
+    the stretch it was recognised by) and ``license_path``, the file that it comes
     from: its own path, or the licence file of the nearest directory above.
     Of several licence files in a directory the best match counts, then the
     smallest path.
