@@ -20,41 +20,125 @@ from pyspark.sql import functions as F
 from plenaria.llm.words import text_groups
 
 # Notices and clauses by which common licences are recognised, by SPDX
-# identifier.
+# identifier.  Where a licence's text shares its opening with a relative's, the
+# clauses in which the two differ are templates of their own.
 TEMPLATES = {
+    "0BSD": [
+        "with or without fee is hereby granted. THE SOFTWARE IS PROVIDED AS IS AND THE AUTHOR DISCLAIMS ALL WARRANTIES",
+        "Licensed under the BSD Zero Clause License",
+    ],
+    "Apache-1.1": ["The Apache Software License, Version 1.1"],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
         "you may not use this file except in compliance with the License",
+        "Apache License Version 2.0, January 2004",
+    ],
+    "Artistic-1.0": [
+        "such that the Copyright Holder maintains some semblance of artistic control over the development of the package",
+    ],
+    "Artistic-2.0": ["licensed under the Artistic License 2.0"],
+    "BSD-2-Clause": [
+        "Licensed under the BSD 2-Clause License",
+        "Licensed under the Simplified BSD License",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
     ],
     "BSD-3-Clause": [
         "Licensed under the BSD 3-Clause License",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "Licensed under the New BSD License",
+        "may be used to endorse or promote products derived from this software without specific prior written permission",
+    ],
+    "BSD-4-Clause": [
+        "Licensed under the BSD 4-Clause License",
+        "All advertising materials mentioning features or use of this software must display the following acknowledgement",
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0",
-        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0"],
+    "CC0-1.0": [
+        "Creative Commons Legal Code CC0 1.0 Universal",
+        "Licensed under CC0 1.0",
+        "http://creativecommons.org/publicdomain/zero/1.0",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "redistribute it and/or modify it under the terms of the GNU General Public License, version 3",
+    "EPL-1.0": ["under the terms of the Eclipse Public License v1.0", "Eclipse Public License - v 1.0"],
+    "EPL-2.0": ["under the terms of the Eclipse Public License v2.0", "Eclipse Public License - v 2.0"],
+    "ISC": [
+        "Released under the ISC License",
+        "with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     ],
-    "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3"],
     "MIT": [
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "to permit persons to whom the Software is furnished to do so, subject to the following conditions",
+    ],
+    "MIT-0": [
+        "Released under the MIT No Attribution License",
+        "to permit persons to whom the Software is furnished to do so. THE SOFTWARE IS PROVIDED AS IS",
+    ],
+    "MPL-1.1": [
+        "subject to the Mozilla Public License Version 1.1 (the License); you may not use this file except in compliance with the License",
+        "Mozilla Public License Version 1.1",
+    ],
+    "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain",
+        "released under the Unlicense",
+    ],
+    "Zlib": [
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely",
+        "Released under the zlib License",
     ],
-    "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0"],
 }
+# The text of the first is that of the second with a clause added or left out.
+REFINES = {"BSD-3-Clause": "BSD-2-Clause", "BSD-4-Clause": "BSD-3-Clause", "MIT-0": "MIT"}
+
+for _short, _title, _versions in [
+    ("GPL", "General Public License", ["1", "2", "3"]),
+    ("LGPL", "Lesser General Public License", ["2.1", "3"]),
+    ("LGPL", "Library General Public License", ["2"]),
+    ("AGPL", "Affero General Public License", ["3"]),
+    ("GFDL", "Free Documentation License", ["1.1", "1.2", "1.3"]),
+]:
+    for _version in _versions:
+        TEMPLATES[f"{_short}-{_version if '.' in _version else _version + '.0'}"] = [
+            f"GNU {_title} Version {_version}",
+            f"This work is licensed under the GNU {_title}, version {_version}",
+            f"redistribute it and/or modify it under the terms of the GNU {_title}, version {_version}",
+            f"under the terms of the GNU {_title} as published by the Free Software Foundation; either version {_version} of the License",
+            f"Licensed under the {_short}v{_version}",
+            f"Licensed under the {_short} version {_version}",
+        ]
+for _short, _title in [
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]:
+    for _version in ["1.0", "2.0", "2.5", "3.0", "4.0"]:
+        TEMPLATES[f"CC-{_short}-{_version}"] = [
+            f"Licensed under CC {_short} {_version}",
+            f"licensed under a Creative Commons {_title} {_version} International License",
+            f"http://creativecommons.org/licenses/{_short.lower()}/{_version}",
+        ]
 for _name, _texts in TEMPLATES.items():
     _texts += [f"SPDX-License-Identifier: {_name}", f"{_name} license"]
 
 # Every template holds such a term; only its surroundings are compared.
-ANCHOR = re.compile(rb"licen[sc]|permission|permitted|redistribut")
+ANCHOR = re.compile(rb"licen[sc]|permi[st]|redistribut|disclaims|endorse|advertis|artistic|unencumbered|publicdomain|cc0|gplv\d")
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([.-][^/]*)?$"
 # Words that name a licence.  Like version numbers and the parts of the SPDX
 # identifier, they must stand in the text if they stand in the template.
-NAMES = {b"gnu", b"lesser", b"mozilla", b"noncommercial"}
+NAMES = set(
+    b"gnu general lesser library affero documentation mozilla eclipse boost zero simplified new attribution"
+    b" noncommercial sharealike noderivatives advertising".split()
+)
+# Other spellings of such words.
+SPELLINGS = [
+    (b"licence", b"license"),
+    (b"non commercial", b"noncommercial"),
+    (b"share alike", b"sharealike"),
+    (b"no deriv", b"noderiv"),
+    (b"noderivs", b"noderivatives"),
+]
 LONGEST_TERM = 64  # bytes; longer ones are no words and weigh as rare ones
 
 # Lower-cases A-Z and turns ASCII signs other than letters and digits to spaces.
@@ -62,7 +146,10 @@ _PLAIN = bytes(ord(chr(c).lower()) if chr(c).isalnum() or c > 127 else 32 for c
 
 
 def terms(text: str) -> list[bytes]:
-    return text.encode("utf-8", "surrogatepass").translate(_PLAIN).split()
+    plain = text.encode("utf-8", "surrogatepass").translate(_PLAIN)
+    for other, usual in SPELLINGS:
+        plain = plain.replace(other, usual)
+    return plain.split()
 
 
 def document_frequencies(files: DataFrame, text_col: str = "text") -> tuple[int, dict[bytes, int]]:
@@ -168,10 +255,18 @@ class LicenseMatcher:
             start = max(0, first - self._reach)
             for cosine, a, b, j in self._alike(words[start : last + self._reach], threshold):
                 found.append((-round(cosine, 9), -len(self._templates[j][1]), start + a, start + b, self._templates[j][0]))
-        if not found:
-            return None, 0.0
-        score, _, _, _, name = min(found)
-        return name, -score
+        # Relatives resemble each other's templates: each place in the text counts
+        # for the one that it comes closest to.
+        scores: dict[str, float] = {}
+        taken = bytearray(len(words))
+        for score, _, start, end, name in sorted(found):
+            if not any(taken[start:end]):
+                taken[start:end] = b"\1" * (end - start)
+                scores.setdefault(name, -score)
+        best = next(iter(scores), None)
+        while finer := next((name for name in scores if REFINES.get(name) == best), None) if best else None:
+            best = finer
+        return best, scores.get(best, 0.0)
 
 
 def own_licenses(files: DataFrame, text_col: str = "text", threshold: float = 0.6) -> DataFrame:
