@@ -29,9 +29,7 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEXADECIMAL = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 CANDIDATE_SIGN = re.compile(r"[A-Za-z0-9+/_=-]")
-# Names and words seldom hold both letters and digits; random strings do.
 DIGIT = re.compile(r"\d")
-MIXED = re.compile(r"(?=\D*\d)(?=[^A-Za-z]*[A-Za-z])")
 # Words near which an unusual string may be a secret, and how near.
 SENSITIVE = re.compile(r"password|passwd|passphrase|secret|token|api_?key|private|credential|bearer|authorization|akia", re.IGNORECASE | re.ASCII)
 REACH = 64
@@ -58,6 +56,25 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def near_sensitive_words(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of the strings of 12 or more signs near a sensitive word."""
+    lower = text.encode("utf-8", "surrogatepass").lower()
+    if not any(word in lower for word in _SENSITIVE_WORDS):
+        return
+    last = -1
+    for word in SENSITIVE.finditer(text):
+        for m in CANDIDATE.finditer(text, max(word.start() - REACH, last, 0), min(word.end() + REACH, len(text))):
+            # The reach may cut a string short: take the whole of it.
+            start, end = m.span()
+            while start > 0 and CANDIDATE_SIGN.match(text, start - 1):
+                start -= 1
+            while end < len(text) and CANDIDATE_SIGN.match(text, end):
+                end += 1
+            if start >= last:
+                last = end
+                yield start, end
+
+
 class NoveltyTest:
     """Measures what a string adds to the compressed size of its surroundings."""
 
@@ -74,36 +91,24 @@ class NoveltyTest:
         return len(self._compress(before + b" " + candidate.encode())) - len(self._compress(before))
 
     def spans(self, text: str, known: list[tuple[int, int, int]], threshold: float) -> list[tuple[int, int, int]]:
-        """Candidates of letters and digits near a sensitive word, outside
-        ``known`` spans, that add at least ``threshold`` bytes per character."""
-        lower = text.encode("utf-8", "surrogatepass").lower()
-        if not any(word in lower for word in _SENSITIVE_WORDS):
-            return []
-        found, last = [], -1
-        for word in SENSITIVE.finditer(text):
-            for m in CANDIDATE.finditer(text, max(word.start() - REACH, last, 0), min(word.end() + REACH, len(text))):
-                # The reach may cut a string short: take the whole of it.
-                start, end = m.span()
-                while start > 0 and CANDIDATE_SIGN.match(text, start - 1):
-                    start -= 1
-                while end < len(text) and CANDIDATE_SIGN.match(text, end):
-                    end += 1
-                if start < last or any(s < end and start < e for s, _, e in known):
-                    continue
-                if not MIXED.match(text[start:end]):
-                    continue
-                last = end
-                around = text[max(0, start - 256) : start] + text[end : end + 256]
-                if self.extra_bytes(around, text[start:end]) >= threshold * (end - start):
-                    found.append((start, 3, end))
+        """Strings near a sensitive word, outside ``known`` spans, that add at
+        least ``threshold`` bytes per character."""
+        found = []
+        for start, end in near_sensitive_words(text):
+            if any(s < end and start < e for s, _, e in known):
+                continue
+            around = text[max(0, start - 256) : start] + text[end : end + 256]
+            if self.extra_bytes(around, text[start:end]) >= threshold * (end - start):
+                found.append((start, 3, end))
         return found
 
 
 def frequent_words(docs: DataFrame, text_col: str = "text", size: int = 4096) -> bytes:
     """The ``size`` words and identifiers of four or more signs that occur most
     often in all texts, the most frequent last, where zstandard finds them with
-    the shortest references.  Words with digits are left out, so a secret with
-    many copies does not vouch for itself."""
+    the shortest references.  Words with digits are left out, and so are, in each
+    text, the strings that stand near a sensitive word there: a secret with many
+    copies does not vouch for itself.  The sensitive words always belong."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
@@ -115,7 +120,10 @@ def frequent_words(docs: DataFrame, text_col: str = "text", size: int = 4096) ->
         for batch in batches:
             for _, texts in text_groups(batch.column(0)):
                 for text in texts:
-                    counts.update(text.split())
+                    words = text.split()
+                    if near := {text[start:end] for start, end in near_sensitive_words(text)}:
+                        words = [w for w in words if len(w) < 12 or near.isdisjoint(CANDIDATE.findall(w))]
+                    counts.update(words)
                 if len(counts) > 300_000:
                     yield counted()
                     counts.clear()
@@ -126,7 +134,7 @@ def frequent_words(docs: DataFrame, text_col: str = "text", size: int = 4096) ->
     # of corpus; without them each task has few words to offer.
     often = F.col("n") >= docs.count() / 1000
     top = counts.groupBy("word").agg(F.sum("n").alias("n")).where(often).orderBy(F.desc("n"), "word").limit(size).collect()
-    return " ".join(r["word"] for r in reversed(top)).encode("utf-8", "surrogatepass")
+    return b" ".join([r["word"].encode("utf-8", "surrogatepass") for r in reversed(top)] + list(_SENSITIVE_WORDS))
 
 
 def find_secrets(
