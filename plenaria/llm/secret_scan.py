@@ -75,6 +75,22 @@ def near_sensitive_words(text: str) -> Iterator[tuple[int, int]]:
                 yield start, end
 
 
+def surroundings(text: str, start: int, end: int, reach: int = 256) -> str:
+    """The text around a string, with other copies of the string blanked out: a
+    copy would make it cheap to compress, however random it is.  In
+    ``name=value`` copies of the value count.  Parts of longer names stay."""
+    size = end - start
+    value = text[start:end].rstrip("=").rpartition("=")[2] or text[start:end]
+    copy = re.compile(rf"(?<![A-Za-z0-9_-]){re.escape(value)}(?![A-Za-z0-9_-])")
+    # Copies that the reach would cut are found whole.
+    before, after = text[max(0, start - reach - size) : start], text[end : end + reach + size]
+    if value in before:
+        before = copy.sub(" " * len(value), before)
+    if value in after:
+        after = copy.sub(" " * len(value), after)
+    return before[-reach:] + after[:reach]
+
+
 class NoveltyTest:
     """Measures what a string adds to the compressed size of its surroundings."""
 
@@ -97,7 +113,7 @@ class NoveltyTest:
         for start, end in near_sensitive_words(text):
             if any(s < end and start < e for s, _, e in known):
                 continue
-            around = text[max(0, start - 256) : start] + text[end : end + 256]
+            around = surroundings(text, start, end)
             if self.extra_bytes(around, text[start:end]) >= threshold * (end - start):
                 found.append((start, 3, end))
         return found
