@@ -243,15 +243,16 @@ def fit(examples: list[tuple[str, str]], steps: int = 20, span: int = 40, seed:
 
 def training_sample(docs: DataFrame, id_col: str, text_col: str, label_col: str, per_language: int) -> list[tuple[str, str]]:
     """Whole texts and labels of up to ``per_language`` documents of each
-    label, chosen by a hash of the id."""
-    ranked = docs.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.xxhash64(id_col).alias("draw")
+    label, chosen by a hash of the id.  Of rows that repeat an id and label one
+    text is taken, so what is gathered stays bounded."""
+    labelled = docs.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(text_col).cast("string").alias("text")
     )
-    by_draw = Window.partitionBy("label").orderBy("draw", "id")
-    chosen = ranked.select("id", "label", F.row_number().over(by_draw).alias("n")).where(F.col("n") <= per_language)
-    ids = [r["id"] for r in chosen.select("id").distinct().collect() if r["id"] is not None]
-    rows = docs.where(F.col(id_col).isin(ids) & F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
-    return [(r[0], r[1]) for r in rows.select(F.col(text_col).cast("string"), label_col).collect()]
+    by_draw = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
+    ranked = labelled.select("id", "label").distinct().withColumn("n", F.row_number().over(by_draw))
+    chosen = ranked.where(F.col("n") <= per_language).select("id", "label")
+    rows = labelled.join(F.broadcast(chosen), ["id", "label"]).groupBy("id", "label").agg(F.min("text").alias("text"))
+    return [(r["text"], r["label"]) for r in sorted(rows.collect(), key=lambda r: (r["label"], r["id"]))]
 
 
 def identify_languages(docs: DataFrame, model: WordLabeller, text_col: str = "text") -> DataFrame:

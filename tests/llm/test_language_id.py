@@ -70,3 +70,10 @@ def test_odd_texts(spark, model):
 
 def test_without_examples_all_is_undetermined():
     assert fit([]).predict(["some text", "12"]) == (["und", "und"], [1.0, 0.0])
+
+
+def test_the_training_sample_is_bounded_for_repeated_ids(spark):
+    rows = [(1, f"text {i}", "en") for i in range(500)] + [(i, f"other {i}", "en") for i in range(2, 9)] + [(1, "ein Text", "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = training_sample(docs, "doc_id", "text", "lang", 8)
+    assert sorted(sample) == sorted([("text 0", "en"), ("ein Text", "de")] + [(f"other {i}", "en") for i in range(2, 9)])
