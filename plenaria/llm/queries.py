@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plenaria.config import run_dir, shared_dir
@@ -16,18 +16,22 @@ from plenaria.llm.exact_dedup import exact_duplicates
 from plenaria.llm.fingerprint import edit_resistance
 from plenaria.llm.language_id import fit, identify_languages, training_sample
 from plenaria.llm.mixing import mix_sources, word_count
+from plenaria.llm.packing import pack_documents
 from plenaria.llm.records import read_records, token_starts, write_records
 from plenaria.llm.secret_scan import find_secrets
 from plenaria.llm.simhash import near_duplicates
+from plenaria.llm.token_alignment import align_tokenizers, score_links, stored, vocabulary_size
+from plenaria.llm.vector_clusters import cluster_vectors
 from plenaria.llm.word_bpe import encode_and_decode
 from plenaria.sources.tables import read_table
 
 END_OF_TEXT = 2  # closes each document in a record file
+END_OF_DOCUMENT = 1  # closes each document in a packed sequence
 SAMPLE_PER_LANGUAGE = 80  # whole documents the language model is fitted on
 
 
-def vocabulary() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,3 +124,42 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit(training_sample(docs.where(fold != 1), "doc_id", "text", "lang", SAMPLE_PER_LANGUAGE))
     labelled = identify_languages(docs.select("doc_id", "text"), model)
     return labelled.select("doc_id", (fold == 1).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's cluster and squared distance to its centroid, with the
+    distances summed over the cluster and over all, and a digest of the centroid."""
+    shared_dir(spark)
+    clustered, clusters = cluster_vectors(read_table(spark, tables_dir, "embeddings"), k=16, rounds=3, dims=64, scale=64)
+    clustered = clustered.checkpoint(eager=True)
+    # One row per cluster.
+    sums = clustered.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    sums = sums.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0))))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    figures = sums.join(clusters.select("cluster", digest.alias("centroid_sha256")), "cluster")
+    return clustered.join(F.broadcast(figures), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies cover each document: tokens, groups
+    and links, how many links are their token's most frequent, and a digest of
+    the groups."""
+    pieces = vocabulary("piece_bpe_32k.model")
+    aligned = align_tokenizers(read_table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.json"), pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = stored(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return score_links(aligned, vocabulary_size(pieces)).select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences,
+    with a checksum of its token ids."""
+    docs = read_table(spark, tables_dir, "documents")
+    pieces = pack_documents(docs, vocabulary("byte_bpe_50k.json"), END_OF_DOCUMENT, window=2048)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
