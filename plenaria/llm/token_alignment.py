@@ -42,22 +42,24 @@ ALIGNED_SCHEMA = (
 
 
 class Side:
-    """One tokenizer: encodes texts to arrays of ids, and knows each id's bytes."""
+    """One tokenizer: encodes texts to arrays of ids, and knows each id's bytes.
+    A ``lossless`` one spells every text."""
 
-    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], pieces: list[bytes]):
+    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], pieces: list[bytes], lossless: bool = False):
         self.encode = encode
         self.pieces = pieces
+        self.lossless = lossless
         self.lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
 
     def spells(self, ids: np.ndarray, text: bytes) -> bool:
-        return b"".join(map(self.pieces.__getitem__, ids.tolist())) == text
+        return self.lossless or b"".join(map(self.pieces.__getitem__, ids.tolist())) == text
 
 
 def byte_side(tokenizer_json: str) -> Side:
     encoding = byte_encoding(tokenizer_json, with_special=False)
     known = token_bytes(tokenizer_json)
     pieces = [known.get(i, b"") for i in range(max(known) + 1)]
-    return Side(lambda texts: [encoding.encode_to_numpy(" " + t).astype(np.int64) for t in texts], pieces)
+    return Side(lambda texts: [encoding.encode_to_numpy(" " + t).astype(np.int64) for t in texts], pieces, lossless=True)
 
 
 def piece_side(model: bytes) -> Side:
