@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plenaria.config import apply_recommended_conf, ensure_layer, run_dir
 from plenaria.operators.quality import column_tests
+from plenaria.sources.tables import forget_table
 
 _LINKS = "trim(split_part(redesociais_text, ',', {i}))"
 
@@ -262,7 +263,7 @@ def publish_model(spark: SparkSession, model: Model, names: dict[str, str]) -> s
     if model.layer == "silver":
         folder = run_dir(spark, f"{model.layer}-{model.name}")
         spark.sql(sql).write.parquet(folder)
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        forget_table(spark, qualified)
         spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{folder}'")
     else:
         spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {sql}")

@@ -23,6 +23,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def forget_table(spark: SparkSession, name: str) -> None:
+    """Remove the declaration of external table ``name``, if there is one.  Its
+    files stay.  Raises for a managed table, whose files would go with it."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table: dropping it would delete its files")
+        spark.sql(f"DROP TABLE {name}")
+
+
 def register_source(
     spark: SparkSession, name: str, path: str, layer: str = "raw"
 ) -> str:
@@ -34,7 +43,7 @@ def register_source(
     """
     ensure_layer(spark, layer)
     qualified = f"{layer}.{name}"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    forget_table(spark, qualified)
     spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
     return qualified
 
