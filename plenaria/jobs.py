@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from plenaria.config import apply_recommended_conf, run_dir, session_root
 from plenaria.operators import quality
-from plenaria.plans import analysis, graph, incremental, ingest, models
+from plenaria.plans import analysis, graph, incremental, ingest, models, refresh, spells
 from plenaria.plans import warehouse as wh
 from plenaria.sinks import tables as sinks
 from plenaria.sources import http, staged_csv
 from plenaria.sources import landing as landing_src
-from plenaria.sources.tables import read_table, register_sources, stream_path
+from plenaria.sources.tables import read_table, register_source, register_sources, stream_path, table_path
 from plenaria.streaming import landing as streams
 
 log = logging.getLogger(__name__)
@@ -86,6 +86,19 @@ def warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _build(spark, tables_dir).table(spark, "alignment_quarterly_mart")
 
 
+def stored_warehouse(tables_dir: str) -> refresh.StoredWarehouse:
+    """The stored warehouse of one folder of input tables."""
+    return refresh.StoredWarehouse(_scoped("silver", "", tables_dir).split(".")[1])
+
+
+def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the facts of alignment loads that have landed since the last run and
+    publish the marts; the quarterly mart."""
+    raw, stored = _raw(spark, tables_dir, *wh.RAW_INPUTS), stored_warehouse(tables_dir)
+    refresh.refresh_warehouse(raw["member_raw"], raw["alignment_raw"], raw["crosswalk_raw"], stored)
+    return spark.table(stored.table("alignment_quarterly_mart"))
+
+
 def warehouse_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir, "member_raw")
     return wh.warehouse_tests(wh.member_profile(raw["member_raw"]))
@@ -331,6 +344,32 @@ def party_switchers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.party_switchers(member_party_history(spark, tables_dir))
 
 
+def _party_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    runs = ingest.party_runs(_read(spark, tables_dir, "member_responses"))
+    return spells.party_timeline(spells.party_spells(runs), alignment_quarterly_latest(spark, tables_dir))
+
+
+def party_switch_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each party switch, with the member's alignment before and after it."""
+    return spells.party_switch_alignment(_party_timeline(spark, tables_dir))
+
+
+def party_alignment_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each party's alignment in consecutive quarters, for all its members and
+    for those who stayed."""
+    return spells.party_alignment_shift(_party_timeline(spark, tables_dir))
+
+
+def member_alignment_by_legislature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each member's mean alignment per legislature, weighted by votes."""
+    return analysis.alignment_by_legislature(_read(spark, tables_dir, "alignment_docs"), _crosswalk(spark, tables_dir))
+
+
+def crosswalk_email_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each crosswalk mapping checked against the members' e-mail addresses."""
+    return graph.crosswalk_email_check(_crosswalk(spark, tables_dir), _read(spark, tables_dir, "member_raw"))
+
+
 def roster_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_src.roster_listings(_read(spark, tables_dir, "roster_pages")).drop("fetched_at")
 
@@ -391,10 +430,11 @@ def alignment_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alignment_append_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    target = _scoped("raw", "alignment_appended", tables_dir) + "_" + run_dir(spark, "append").rsplit("-", 1)[-1]
-    sinks.write_table(_read(spark, tables_dir, "alignment_raw"), target, "fail")
-    sinks.append_table(ingest.alignment_ingest(_read(spark, tables_dir, "alignment_docs")), target)
-    return spark.table(target)
+    """All raw alignment rows with those of newly landed documents appended."""
+    apply_recommended_conf(spark)
+    earlier = register_source(spark, _scoped("raw", "alignment_earlier", tables_dir).split(".")[1], table_path(tables_dir, "alignment_raw"))
+    docs = read_table(spark, tables_dir, "alignment_docs")
+    return refresh.append_loads(earlier, docs, "doc_id", ingest.alignment_ingest, _scoped("raw", "alignment_appended", tables_dir))
 
 
 # Staged CSV files.

@@ -13,6 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from plenaria.sources.landing import quarter_entries
+
+# Legislatures last four years; this one began with the year beside it.
+A_LEGISLATURE, ITS_FIRST_YEAR = 56, 2019
+
 
 def quarterly_latest(quarterly_fact: DataFrame) -> DataFrame:
     """Per id and quarter, the value from the most recent load only: the
@@ -300,3 +305,24 @@ def load_summary(alignment_raw: DataFrame) -> DataFrame:
         "data_carga", F.col("rows").cast("bigint"), "members", "quarters", F.col("null_share").cast("double"),
         "files", F.col("repeated_rows").cast("bigint"),
     )
+
+
+def alignment_by_legislature(docs: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Per member and legislature, the mean of its quarters' alignment weighted
+    by the votes cast in them.
+
+    Several documents may report a quarter: the newest counts (then the greatest
+    doc_id, and within one document the greatest total and n).  The choice is a
+    plain maximum, made once per alignment id and, after the crosswalk, again per
+    member, so only one row per id and quarter is joined."""
+    votes = quarter_entries(docs).where("n > 0 AND total IS NOT NULL")
+    newest = F.max(F.struct("fetched_at", "doc_id", "total", "n")).alias("entry")
+    per_id = votes.groupBy(F.col("id").alias("id_deputado_radar"), F.trunc("date", "quarter").alias("quarter")).agg(newest)
+    mapped = crosswalk.select("id_deputado_radar", F.col("id_deputado_congresso").alias("id")).dropna().distinct()
+    per_member = per_id.join(mapped, "id_deputado_radar").groupBy("id", "quarter").agg(F.max("entry").alias("entry"))
+    legislature = F.floor((F.year("quarter") - ITS_FIRST_YEAR) / 4) + A_LEGISLATURE
+    return per_member.groupBy("id", legislature.cast("bigint").alias("id_legislatura")).agg(
+        F.count(F.lit(1)).alias("quarters"),
+        F.sum("entry.n").alias("votes"),
+        (F.sum(F.col("entry.total") * F.col("entry.n")) / F.sum("entry.n")).alias("perc_governismo"),
+    )

@@ -12,10 +12,11 @@ lost executor's work be recovered from the shared folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plenaria.functions.scalars import trimmed_int
+from plenaria.functions.text import strip_whitespace
 
 
 def crosswalk_components(crosswalk: DataFrame) -> DataFrame:
@@ -90,3 +91,37 @@ def crosswalk_changes(loads: DataFrame) -> DataFrame:
             F.coalesce("old", none).alias("old_ids"), F.coalesce("new", none).alias("new_ids"),
         )
     )
+
+
+def crosswalk_email_check(crosswalk: DataFrame, member_raw: DataFrame) -> DataFrame:
+    """Check each mapping against the members' e-mail addresses.
+
+    Per pair of alignment id and chamber id: ``email_ids``, the members with an
+    address of the mapping; ``verdict``, which is ``confirmed`` if the chamber id
+    is among them, ``missing`` if there is none to compare, ``contradicted`` if it
+    is another, and ``unknown`` if no member has the address; and
+    ``suggested_id``, the member to map to instead, if just one is possible.
+
+    Members are listed once per address, and mappings look their addresses up
+    there, so an address that many share is not multiplied."""
+
+    def address(column: str) -> Column:
+        text = F.lower(strip_whitespace(column))
+        return F.when(text != "", text)
+
+    own = F.array(address("ultimostatus_email"), address("ultimostatus_gabinete_email"))
+    listed = member_raw.where("id IS NOT NULL").select("id", F.explode(own).alias("address")).dropna()
+    owners = listed.groupBy("address").agg(F.collect_set("id").alias("ids"))
+    pair = ["id_deputado_radar", "id_deputado_congresso"]
+    mapped = crosswalk.where("id_deputado_radar IS NOT NULL").select(*pair, address("email").alias("address")).distinct()
+    found = mapped.join(owners, "address", "left").groupBy(*pair).agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("email_ids")
+    )
+    verdict = (
+        F.when(F.size("email_ids") == 0, "unknown")
+        .when(F.array_contains("email_ids", F.col("id_deputado_congresso").cast("bigint")), "confirmed")
+        .when(F.col("id_deputado_congresso").isNull(), "missing")
+        .otherwise("contradicted")
+    )
+    doubtful = F.col("verdict").isin("missing", "contradicted") & (F.size("email_ids") == 1)
+    return found.withColumn("verdict", verdict).withColumn("suggested_id", F.when(doubtful, F.col("email_ids")[0]))

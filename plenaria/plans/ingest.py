@@ -17,6 +17,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from plenaria.config import keep_where
 from plenaria.functions.scalars import is_success, leading_digits_key, whole_number
@@ -214,15 +215,14 @@ def member_text(responses: DataFrame) -> DataFrame:
     return flat.select("response_id", *[clean_text(F.col(f"`{src}`")).alias(out) for out, src in pick.items()])
 
 
-def member_party_history(responses: DataFrame) -> DataFrame:
-    """Runs of equal party and status in each member's document history.
+def party_runs(responses: DataFrame) -> DataFrame:
+    """Runs of equal party and status in each member's document history,
+    numbered by ``run`` in document order.
 
     Per member, documents are ordered by fetched_at then response_id; a new
     run starts where party or status differs (null equals null) from the
     previous document.
     """
-    from pyspark.sql.window import Window
-
     docs = keep_where(L.member_documents_flat(responses).select(
         "id", "fetched_at", "response_id",
         F.col("`ultimoStatus.siglaPartido`").alias("sigla_partido"),
@@ -236,14 +236,18 @@ def member_party_history(responses: DataFrame) -> DataFrame:
         "_new",
         (first | ~prev_party.eqNullSafe(F.col("sigla_partido")) | ~prev_status.eqNullSafe(F.col("situacao"))).cast("int"),
     ).withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = starts.groupBy("id", "_run").agg(
+    return starts.groupBy("id", F.col("_run").alias("run")).agg(
         F.min("fetched_at").alias("valid_from"),
         F.first("sigla_partido").alias("sigla_partido"),
         F.first("situacao").alias("situacao"),
         F.count(F.lit(1)).alias("documents"),
     )
-    wr = Window.partitionBy("id").orderBy("_run")
-    return runs.select(
+
+
+def member_party_history(responses: DataFrame) -> DataFrame:
+    """Each run of equal party and status, and when the next one began."""
+    wr = Window.partitionBy("id").orderBy("run")
+    return party_runs(responses).select(
         "id", "valid_from", F.lead("valid_from").over(wr).alias("valid_to"),
         "sigla_partido", "situacao", "documents",
     )

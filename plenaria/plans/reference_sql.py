@@ -379,3 +379,27 @@ SELECT url, doc_id, fetched_at, body FROM (
   FROM alignment_docs WHERE {_LANDED}
 ) WHERE rn = 1
 """
+
+# Crosswalk mappings checked against the members' e-mail addresses.
+CROSSWALK_EMAIL_CHECK = r"""
+WITH mapping AS (
+  SELECT try_cast(trim(id_parlamentar_voz) AS INT) AS radar, try_cast(trim(id_parlamentar) AS INT) AS chamber,
+    lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS address
+  FROM crosswalk_raw
+), member AS (
+  SELECT id, lower(regexp_replace(unnest([ultimostatus_email, ultimostatus_gabinete_email]), '^\s+|\s+$', '', 'g')) AS address
+  FROM member_raw WHERE id IS NOT NULL
+), checked AS (
+  SELECT radar, chamber, list_sort(coalesce(list(DISTINCT id) FILTER (WHERE id IS NOT NULL), [])) AS ids
+  FROM mapping LEFT JOIN member ON mapping.address = member.address AND mapping.address <> ''
+  WHERE radar IS NOT NULL
+  GROUP BY radar, chamber
+), judged AS (
+  SELECT *, CASE WHEN len(ids) = 0 THEN 'unknown' WHEN list_contains(ids, chamber) THEN 'confirmed'
+                 WHEN chamber IS NULL THEN 'missing' ELSE 'contradicted' END AS verdict
+  FROM checked
+)
+SELECT radar AS id_deputado_radar, chamber AS id_deputado_congresso, ids AS email_ids, verdict,
+  CASE WHEN verdict IN ('missing', 'contradicted') AND len(ids) = 1 THEN ids[1] END AS suggested_id
+FROM judged
+"""

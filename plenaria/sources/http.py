@@ -1,7 +1,8 @@
 """Turn a table of HTTP requests into a table of responses.
 
-A request row has ``key`` and ``url``, and optionally ``method`` (default
-GET).  A response row has ``key``, ``url``, ``status``, ``body``
+A request row has ``key`` and ``url``, and optionally the method, headers,
+query parameters, form data or JSON body that :mod:`plenaria.sources.requests`
+describes.  A response row has ``key``, ``url``, ``status``, ``body``
 and ``error``; ``error`` is null exactly when ``body`` holds a JSON document
 from a 2xx response.  One failing request never stops the others.
 
@@ -17,6 +18,8 @@ The transport is injectable:
 
 from __future__ import annotations
 
+import urllib.error
+import urllib.request
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -26,9 +29,9 @@ from pyspark.sql import functions as F
 
 from plenaria.functions.scalars import is_json_object, is_success
 from plenaria.operators.latest import latest_by_key
+from plenaria.sources.requests import ACCEPT_JSON, build_requests
 
 RESPONSE_SCHEMA = "key string, url string, status int, body string, error string"
-DEFAULT_HEADERS = {"Accept": "application/json"}
 
 
 def parses_as_json(body):
@@ -51,27 +54,28 @@ def finish(responses: DataFrame) -> DataFrame:
     )
 
 
+def prepared(url: str, method: str, headers: dict[str, str], body: str | None) -> urllib.request.Request:
+    return urllib.request.Request(url, None if body is None else body.encode(), dict(headers), method=method)
+
+
 @dataclass
 class HttpTransport:
     """Send requests with the standard library from executor tasks."""
 
     timeout: float = 10.0
-    headers: dict[str, str] = field(default_factory=lambda: dict(DEFAULT_HEADERS))
+    headers: dict[str, str] = field(default_factory=lambda: dict(ACCEPT_JSON))
     partitions: int | None = None
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        timeout, headers = self.timeout, dict(self.headers)
+        timeout = self.timeout
 
         def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            import urllib.error
-            import urllib.request
-
             for batch in batches:
                 out = []
                 for row in batch.itertuples(index=False):
                     try:
-                        req = urllib.request.Request(row.url, method=row.method or "GET", headers=headers)
-                        with urllib.request.urlopen(req, timeout=timeout) as resp:
+                        request = prepared(row.sent_to, row.method, row.headers, row.content)
+                        with urllib.request.urlopen(request, timeout=timeout) as resp:
                             text = resp.read().decode("utf-8", errors="replace")
                             out.append((row.key, row.url, resp.status, text, None))
                     except urllib.error.HTTPError as exc:
@@ -81,8 +85,12 @@ class HttpTransport:
                         out.append((row.key, row.url, None, None, f"transport: {type(exc).__name__}"))
                 yield pd.DataFrame(out, columns=["key", "url", "status", "body", "error"])
 
-        method = F.col("method") if "method" in requests.columns else F.lit("GET")
-        reqs = requests.select(F.col("key").cast("string"), "url", method.cast("string").alias("method"))
+        # Responses carry the address as asked for, without its parameters.
+        built = build_requests(requests.withColumn("asked", F.col("url")), self.headers)
+        reqs = built.select(
+            F.col("key").cast("string"), F.col("asked").alias("url"), F.col("url").alias("sent_to"), "method", "headers",
+            F.coalesce("json_body", "form_body").alias("content"),
+        )
         if self.partitions:
             reqs = reqs.repartition(self.partitions)
         return reqs.mapInPandas(send, RESPONSE_SCHEMA)

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from plenaria.config import keep_where, spread
 from plenaria.functions.scalars import (
+    DATE_RE,
     extract_date_text,
     integer_text,
     is_json_object,
@@ -209,6 +210,22 @@ def alignment_records(docs: DataFrame) -> DataFrame:
     )
 
 
+def quarter_entries(docs: DataFrame) -> DataFrame:
+    """One row per quarterly entry of each usable alignment document whose key
+    holds a valid ``YYYY-MM-DD`` date: ``id`` (alignment id), ``date``, ``n``,
+    ``total``, and the document's ``doc_id`` and ``fetched_at``."""
+    parsed = keep_where(alignment_documents(docs), F.col("usable"))
+    records = parsed.select("doc_id", "fetched_at", F.explode("records").alias("_key", "_r"))
+    entries = records.select(
+        "doc_id", "fetched_at", whole_number(F.col("_r.id")).alias("id"), F.explode("_r.trimestral").alias("_quarter", "_e")
+    )
+    dates = F.transform(F.regexp_extract_all("_quarter", F.lit(DATE_RE), F.lit(0)), lambda d: F.try_to_date(d, "yyyy-MM-dd"))
+    return entries.select(
+        "doc_id", "fetched_at", "id", F.get(F.filter(dates, lambda d: d.isNotNull()), 0).alias("date"),
+        whole_number(F.col("_e.n")).alias("n"), _double(F.col("_e.total")).alias("total"),
+    ).where("id IS NOT NULL AND date IS NOT NULL")
+
+
 def document_dates(records: Column) -> Column:
     """The date set of one document: every quarter key, across all its records,
     that contains a ``YYYY-MM-DD`` date, as that date's text, sorted."""
