@@ -1,10 +1,11 @@
 """Staged one-member ``;`` CSV files held as text in a table column.
 
-Records and fields are split with quote-aware regular expressions: a newline
-or semicolon splits only when an even number of quotes follows it to the end
-of the text, i.e. when it is outside a quoted field.  Enclosing quotes are
+A text is split once at its quotes.  Every other piece then lies outside quoted
+fields, and only there do line breaks and semicolons separate records and fields.
+They are replaced by control signs, at which the rejoined text is split, so each
+text is read a fixed number of times, whatever its length.  Enclosing quotes are
 then removed and doubled quotes become one.  Everything runs as built-in
-expressions, so each file is parsed inside the task that reads it.
+expressions, inside the task that reads the file.
 """
 
 from __future__ import annotations
@@ -16,10 +17,22 @@ from plenaria.config import spread
 from plenaria.functions.scalars import leading_digits_key
 from plenaria.functions.text import normalize_name
 
-# A separator outside quotes: followed by an even number of quote characters.
-_OUTSIDE_QUOTES = r'(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
-_RECORD_SPLIT = r"\r?\n" + _OUTSIDE_QUOTES
-_FIELD_SPLIT = ";" + _OUTSIDE_QUOTES
+# The signs that stand for separators.  Where a text holds one of them itself, it
+# is written as the escape sign and a letter while the text is being split.
+_ESCAPE, _RECORD_END, _FIELD_END = "\x1b", "\x1e", "\x1f"
+_ESCAPED = ((_ESCAPE, _ESCAPE + "e"), (_RECORD_END, _ESCAPE + "r"), (_FIELD_END, _ESCAPE + "f"))
+
+
+def _escaped(text: Column) -> Column:
+    for sign, written in _ESCAPED:
+        text = F.replace(text, F.lit(sign), F.lit(written))
+    return text
+
+
+def _unescaped(text: Column) -> Column:
+    for sign, written in reversed(_ESCAPED):
+        text = F.replace(text, F.lit(written), F.lit(sign))
+    return text
 
 
 def unquote(field: Column) -> Column:
@@ -30,14 +43,21 @@ def unquote(field: Column) -> Column:
 
 
 def split_records(content: Column) -> Column:
-    """Array of CSV records; one final line break adds no record."""
-    body = F.regexp_replace(content, r"\r?\n$", "")
-    return F.split(body, _RECORD_SPLIT)
+    """Array of CSV records, each an array of its fields as written; one final
+    line break adds no record."""
+
+    def separated(piece: Column, i: Column) -> Column:
+        outside = F.translate(F.replace(piece, F.lit("\r\n"), F.lit("\n")), "\n;", _RECORD_END + _FIELD_END)
+        return F.when(i % 2 == 0, outside).otherwise(piece)
+
+    marked = F.array_join(F.transform(F.split(_escaped(content), '"'), separated), '"')
+    whole = F.when(F.endswith(marked, F.lit(_RECORD_END)), F.substring(marked, F.lit(1), F.length(marked) - 1)).otherwise(marked)
+    return F.transform(F.split(whole, _RECORD_END), lambda r: F.transform(F.split(r, _FIELD_END), lambda f: _unescaped(f)))
 
 
-def split_fields(record: Column) -> Column:
-    """Array of field values of one record; empty fields become null."""
-    return F.transform(F.split(record, _FIELD_SPLIT), lambda f: F.nullif(unquote(f), F.lit("")))
+def field_values(fields: Column) -> Column:
+    """Values of one record's fields; empty fields become null."""
+    return F.transform(fields, lambda f: F.nullif(unquote(f), F.lit("")))
 
 
 def parsed_files(files: DataFrame) -> DataFrame:
@@ -46,8 +66,8 @@ def parsed_files(files: DataFrame) -> DataFrame:
     recs = spread(files).withColumn("_recs", split_records(F.col("content")))
     return recs.select(
         "file_id", "file_name", "written_at",
-        F.transform(F.split(F.col("_recs")[0], _FIELD_SPLIT), unquote).alias("header"),
-        F.transform(F.slice(F.col("_recs"), 2, F.greatest(F.size("_recs") - 1, F.lit(0))), split_fields).alias("lines"),
+        F.transform(F.col("_recs")[0], unquote).alias("header"),
+        F.transform(F.slice(F.col("_recs"), 2, F.greatest(F.size("_recs") - 1, F.lit(0))), field_values).alias("lines"),
     )
 
 
