@@ -68,6 +68,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """The folder ``name`` for state that outlives the application: the same for
+    every session with one ``spark.checkpoint.dir``."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{base.rstrip('/')}/plenaria/{name}"
+
+
 def session_root(spark: SparkSession) -> str:
     """Folder holding this application's layer databases."""
     app = spark.sparkContext.applicationId

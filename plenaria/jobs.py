@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plenaria.config import apply_recommended_conf, run_dir, session_root
+from plenaria.config import apply_recommended_conf, lasting_dir, run_dir
 from plenaria.operators import quality
 from plenaria.plans import analysis, graph, incremental, ingest, models, refresh, spells
 from plenaria.plans import warehouse as wh
@@ -305,8 +305,7 @@ def member_ingest_incremental(
 ) -> DataFrame:
     responses = _read(spark, tables_dir, "member_responses")
     tables = incremental.IncrementalTables(
-        raw=_scoped("raw", "members_incremental", tables_dir),
-        landing=_scoped("landing", "members_incremental", tables_dir),
+        outcomes=_scoped("raw", "members_incremental", tables_dir),
         processed=_scoped("landing", "members_incremental_processed", tables_dir),
     )
     incremental.refresh_members(spark, responses.where(F.col("fetched_at") < F.lit(cutoff)), tables, cutoff)
@@ -400,10 +399,11 @@ MEMBER_API_BASE = "https://dadosabertos.assembleia.example/api/v2/deputados/"
 def api_fetch_by_key(spark: SparkSession, tables_dir: str, base_url: str = MEMBER_API_BASE) -> DataFrame:
     ids = ingest.roster_ingest(_read(spark, tables_dir, "roster_pages")).select("id")
     transport = http.ReplayTransport(_read(spark, tables_dir, "member_responses"), order=("fetched_at", "response_id"))
-    fetched = http.fetch_by_key(ids, base_url, transport).checkpoint(eager=True)
+    fetched = http.fetch_by_key(ids, base_url, transport)
+    fetched = fetched.withColumn("fetched_at", F.current_timestamp().cast("timestamp_ntz")).checkpoint(eager=True)
     ok = fetched.where(F.col("error").isNull())
-    sinks.upsert_latest(ok.select(F.col("key").cast("bigint").alias("id"), "url", "body"),
-                        _scoped("landing", "member_fetch", tables_dir), ["id"], ["url"])
+    sinks.upsert_latest(ok.select(F.col("key").cast("bigint").alias("id"), "url", "fetched_at", "body"),
+                        _scoped("landing", "member_fetch", tables_dir), ["id"], ["fetched_at"])
     sinks.write_table(fetched.where(F.col("error").isNotNull()), _scoped("quarantine", "member_fetch", tables_dir))
     return fetched.select(F.col("key").cast("bigint").alias("id"), "url", "status", "body", "error")
 
@@ -422,7 +422,7 @@ def alignment_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
                         _scoped("landing", "alignment_raw_documents", tables_dir), ["doc_id"], ["fetched_at"])
     # Parse and gate every document once; the quarantine report and the rows
     # both read the checkpointed result.
-    gated = ingest.gate_documents(docs).checkpoint(eager=True)
+    gated = ingest.gate_documents(docs).drop("body").checkpoint(eager=True)
     sinks.write_table(ingest.rejected_of_gated(gated), _scoped("quarantine", "alignment_rejected", tables_dir))
     target = _scoped("raw", "alignment", tables_dir)
     sinks.write_table(ingest.rows_of_gated(gated), target)
@@ -486,32 +486,21 @@ def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str
 
 
 def _stream_state(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """The folder of a stream's progress and files.  It is the same for each run
-    over one input folder, so a restarted stream goes on where it stopped.  It
-    lives as long as the catalog tables that the streams write."""
-    return f"{session_root(spark)}/{_scoped('streams', name, tables_dir)}"
+    """The folder of a stream's progress and results: one per job and input folder,
+    so a restarted application goes on where the last one stopped."""
+    return lasting_dir(spark, _scoped("streams", name, tables_dir))
 
 
 def member_landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     path, schema = _stream_source(spark, tables_dir, "member_responses")
-    return streams.member_landing_stream(
-        spark, path, schema, _stream_state(spark, tables_dir, "member_landing"),
-        landing_table=_scoped("landing", "member_documents_stream", tables_dir),
-        reject_table=_scoped("quarantine", "member_responses_stream", tables_dir),
-    )
+    return streams.member_landing_stream(spark, path, schema, _stream_state(spark, tables_dir, "member_landing"))
 
 
 def alignment_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     path, schema = _stream_source(spark, tables_dir, "alignment_docs")
-    state = _stream_state(spark, tables_dir, "alignment_ingest")
-    return streams.alignment_ingest_stream(
-        spark, path, schema, f"{state}/checkpoint", f"{state}/rows", f"{state}/rejects"
-    )
+    return streams.alignment_ingest_stream(spark, path, schema, _stream_state(spark, tables_dir, "alignment_ingest"))
 
 
 def alignment_docs_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     path, schema = _stream_source(spark, tables_dir, "alignment_docs")
-    return streams.alignment_docs_stream_dedup(
-        spark, path, schema, _stream_state(spark, tables_dir, "alignment_dedup"),
-        table=_scoped("landing", "alignment_documents_dedup", tables_dir),
-    )
+    return streams.alignment_docs_stream_dedup(spark, path, schema, _stream_state(spark, tables_dir, "alignment_dedup"))

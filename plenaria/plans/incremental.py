@@ -1,19 +1,15 @@
 """Incremental refresh of the raw member table.
 
-Each run processes only responses that no earlier run has seen, by their ids,
-so one that arrives late is not missed whatever its fetch time.  It picks per member key the newest landed document of the run, and merges by
-member key:
+Each run processes only responses that no earlier run has seen, by their ids, so
+one that arrives late is not missed whatever its fetch time.  Per member key the
+newest landed document decides:
 
-* a key whose new document is newer (fetched_at, then response_id) than the
-  stored one takes that document's outcome: its row is added or replaced when
-  the document is accepted, and removed when it is rejected;
-* every other key keeps its row.
+* accepted, it gives the member's row;
+* rejected, it takes the row away.
 
-The raw table and the landing state are partitioned by a hash bucket of the
-member key, and only buckets that receive a newer document are rewritten.
-Writes happen in the order raw table, landing state, processed ids, and each run
-is idempotent, so a run stopped anywhere and started again gives the same
-table.
+Both outcomes are upserted by member key, so a run adds the rows that changed and
+writes no stored row again.  The processed ids are recorded last, and each step can
+be repeated, so a run stopped anywhere and started again gives the same table.
 """
 
 from __future__ import annotations
@@ -24,70 +20,36 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plenaria.config import apply_recommended_conf, ensure_layer
+from plenaria.config import apply_recommended_conf
 from plenaria.plans import ingest
-from plenaria.sinks.tables import BUCKET, bucket_count, overwrite_partitions, remember_buckets, upsert_latest, with_bucket
+from plenaria.sinks.tables import append_table, read_upserted, upsert_latest
 
 
 @dataclass(frozen=True)
 class IncrementalTables:
-    raw: str
-    landing: str
-    processed: str
-
+    """``outcomes`` holds the newest document's outcome per member key."""
 
-def _exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+    outcomes: str
+    processed: str
 
 
 def refresh_members(
     spark: SparkSession, responses: DataFrame, tables: IncrementalTables, load_ts: dt.datetime
 ) -> DataFrame:
-    """Run one incremental refresh over ``responses``; return the raw table."""
+    """Run one incremental refresh over ``responses``; return the raw member rows."""
     apply_recommended_conf(spark)
-    for name in (tables.raw, tables.landing, tables.processed):
-        ensure_layer(spark, name.split(".")[0])
-
     todo = responses
-    if _exists(spark, tables.processed):
+    if spark.catalog.tableExists(tables.processed):
         todo = responses.join(spark.table(tables.processed), "response_id", "left_anti")
-    candidates = ingest.member_landing_latest(todo, keep_file_name=True)
-    if _exists(spark, tables.landing):
-        stored = spark.table(tables.landing).select(
-            "member_key", F.struct("fetched_at", "response_id").alias("_stored")
-        )
-        candidates = candidates.join(stored, "member_key", "left").where(
-            F.col("_stored").isNull() | (F.struct("fetched_at", "response_id") > F.col("_stored"))
-        ).drop("_stored")
-    annotated = ingest.annotate_member_documents(candidates).checkpoint(eager=True)
-
-    accepted = annotated.where(F.size("_violations") == 0).select(
+    latest = ingest.member_landing_latest(todo, keep_file_name=True)
+    outcomes = ingest.annotate_member_documents(latest).select(
+        "member_key", "fetched_at", "response_id", (F.size("_violations") == 0).alias("accepted"),
         *ingest.MEMBER_COLUMNS, F.col("file_name").alias("arquivo_origem"),
-        F.lit(load_ts).cast("timestamp_ntz").alias("data_carga"), "member_key",
-    )
-    buckets = bucket_count(spark, tables.raw)
-    new_rows = with_bucket(accepted, ["member_key"], buckets)
-    changed_keys = with_bucket(annotated.select("member_key"), ["member_key"], buckets)
-
-    if not _exists(spark, tables.raw):
-        new_rows.write.mode("overwrite").format("parquet").partitionBy(BUCKET).saveAsTable(tables.raw)
-        remember_buckets(spark, tables.raw, buckets)
-    else:
-        table = spark.table(tables.raw)
-        touched = changed_keys.select(BUCKET).distinct()
-        kept = table.join(touched, BUCKET, "left_semi").join(changed_keys.select("member_key"), "member_key", "left_anti")
-        merged = kept.unionByName(new_rows.select(*table.columns)).select(*table.columns).checkpoint(eager=True)
-        overwrite_partitions(merged, tables.raw)
-        # Buckets whose rows were all removed are not rewritten by a dynamic
-        # overwrite; drop them explicitly.  At most one per bucket.
-        emptied = touched.join(merged.select(BUCKET).distinct(), BUCKET, "left_anti").collect()
-        for row in emptied:
-            spark.sql(f"ALTER TABLE {tables.raw} DROP IF EXISTS PARTITION ({BUCKET}={row[BUCKET]})")
-
-    upsert_latest(
-        annotated.select("member_key", "response_id", "fetched_at"), tables.landing,
-        ["member_key"], ["fetched_at", "response_id"], buckets,
+        F.lit(load_ts).cast("timestamp_ntz").alias("data_carga"),
     )
     seen = todo.select("response_id").checkpoint(eager=True)
-    seen.write.mode("append").format("parquet").saveAsTable(tables.processed)
-    return spark.table(tables.raw).select(*ingest.MEMBER_COLUMNS, "arquivo_origem", "data_carga")
+    upsert_latest(outcomes, tables.outcomes, ["member_key"], ["fetched_at", "response_id"])
+    append_table(seen, tables.processed)
+    return read_upserted(spark, tables.outcomes).where("accepted").select(
+        *ingest.MEMBER_COLUMNS, "arquivo_origem", "data_carga"
+    )

@@ -96,13 +96,13 @@ def clean_member_values(flat: DataFrame) -> DataFrame:
 
     Identifiers are converted from the text as written, since a deleted sign or
     decimal point would give another number.  Only a ``cpf`` that is no number
-    as written is cleaned first: it may hold dots and a dash."""
+    as written, or one with a fraction, is cleaned first: its dots and dash are
+    punctuation."""
     keep = {*UNCLEANED_MEMBER_COLUMNS, *WHOLE_NUMBER_COLUMNS}
     text_cols = [f.name for f in flat.schema.fields if f.dataType.simpleString() == "string" and f.name in MEMBER_COLUMNS]
     cleaned = {c: clean_text(F.col(c), final_strip=True) for c in text_cols if c not in keep}
     if "cpf" in text_cols:
-        is_number = F.col("cpf").try_cast("double").isNotNull()
-        cleaned["cpf"] = F.when(is_number, F.col("cpf")).otherwise(clean_text(F.col("cpf"), final_strip=True))
+        cleaned["cpf"] = F.when(whole_number("cpf").isNotNull(), F.col("cpf")).otherwise(clean_text(F.col("cpf"), final_strip=True))
     return flat.withColumns(cleaned)
 
 

@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+CLUSTER_SCHEMA = (
+    "id int, nome_eleitoral_atual string, partido_atual string, cluster int, quarters bigint, mean_alignment double, spread double"
+)
 FEATURES = ["last_value", "mean_before", "mean_last4", "second_last", "n_before"]
 
 
@@ -57,15 +60,15 @@ def _mae(df: DataFrame, col: str) -> float:
 def alignment_forecast(latest: DataFrame) -> DataFrame:
     """One row per member with a value in the latest quarter T and at least
     two earlier quarters: the predicted and the actual T value."""
-    feats = lag_features(latest).where(F.col("n_before") >= 2).checkpoint(eager=True)
-    quarters = [r[0] for r in feats.select("trimestre").distinct().orderBy(F.col("trimestre").desc()).limit(2).collect()]
-    target = quarters[0]
-    test = feats.where(F.col("trimestre") == target)
-    history = feats.where(F.col("trimestre") < target)
+    feats = lag_features(latest).checkpoint(eager=True)
+    target = feats.agg(F.max("trimestre")).first()[0]
+    feats = feats.where(F.col("n_before") >= 2)
+    test = feats.where(F.col("trimestre") == F.lit(target))
+    history = feats.where(F.col("trimestre") < F.lit(target))
 
     use_model = False
-    if len(quarters) > 1:
-        check_q = quarters[1]
+    check_q = history.agg(F.max("trimestre")).first()[0]
+    if check_q:
         train_early = history.where(F.col("trimestre") < check_q)
         check = history.where(F.col("trimestre") == check_q)
         if not train_early.isEmpty() and not check.isEmpty():
@@ -94,6 +97,8 @@ def alignment_clusters(latest: DataFrame, party: DataFrame, k: int = 4, seed: in
     chamber id belong to no known member and form no profile.
     """
     latest = latest.where(F.col("id").isNotNull())
+    if latest.isEmpty():
+        return latest.sparkSession.createDataFrame([], CLUSTER_SCHEMA)
     quarters = sorted(r[0] for r in latest.select("trimestre").distinct().collect())
     names = [f"q_{q.isoformat()}" for q in quarters]
     wide = latest.groupBy("id").pivot("trimestre", quarters).agg(

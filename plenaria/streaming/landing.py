@@ -1,138 +1,105 @@
 """Structured Streaming versions of the landing and alignment ingest.
 
-All three jobs read a folder of Parquet files as a stream and keep progress
-in a checkpoint location under the shared folder, so a restart neither loses
-nor repeats rows:
-
-* :func:`member_landing_stream` upserts each micro-batch into the landing
-  table by member key (newest fetched_at, then response_id).  The upsert is
-  idempotent, so a batch replayed after a failure changes nothing, and
-  whatever order or batching the rows arrive in, the final table is the same.
-  Rejects are written per batch into their own partition, so a replayed batch
-  overwrites rather than duplicates them.
-* :func:`alignment_ingest_stream` is stateless per document: each document's
-  grid and verdict depend only on itself, so the rows go to an exactly-once
-  Parquet file sink, and rejected documents to a second one.
-* :func:`alignment_docs_stream_dedup` keeps, in streaming state, the earliest
-  copy and the copy count per (url, body); the running result is upserted
-  into a table in every batch.
+All three jobs read a folder of Parquet files as a stream.  Progress and results lie
+under one state folder, so a restart, of the stream or of the whole application,
+neither loses nor repeats rows:
+
+* :func:`member_landing_stream` adds each micro-batch's newest document per member
+  key, and picks the newest of all on reading.  So whatever order or batching the
+  rows arrive in, the result is the same.
+* :func:`alignment_ingest_stream` parses and gates each document once and writes
+  its rows or its rejection.
+* :func:`alignment_docs_stream_dedup` keeps, in streaming state, the earliest copy
+  and the copy count per (url, body).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plenaria.config import apply_recommended_conf, ensure_layer, keep_where
+from plenaria.config import apply_recommended_conf
+from plenaria.operators.latest import latest_by_key
 from plenaria.plans import ingest
-from plenaria.sinks.tables import overwrite_partitions, read_upserted, upsert_latest
-from plenaria.sources.landing import grid_from_documents
-
+from plenaria.streaming.outputs import BatchFiles
 
-def write_batch_partition(df: DataFrame, table: str) -> None:
-    """Write one micro-batch into its own ``batch_id`` partition, replacing
-    that partition if the batch is replayed."""
-    spark = df.sparkSession
-    if not spark.catalog.tableExists(table):
-        df.write.mode("overwrite").format("parquet").partitionBy("batch_id").saveAsTable(table)
-    else:
-        overwrite_partitions(df, table)
+MEMBER_SCHEMA = "member_key long, response_id long, fetched_at timestamp_ntz, body string"
+ALIGNMENT_SCHEMA = (
+    "id long, afavor long, n long, total double, trimestre string, perc_governismo double, "
+    "arquivo_origem string, data_carga timestamp_ntz"
+)
+COPIES_SCHEMA = "url string, body_sha256 string, doc_id long, fetched_at timestamp_ntz, copies long"
 
 
-def _stream_source(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
+def _source(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
+    apply_recommended_conf(spark)
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(path)
 
 
-def member_landing_stream(
-    spark: SparkSession, source_path: str, schema, checkpoint: str,
-    landing_table: str = "landing.member_documents_stream",
-    reject_table: str = "quarantine.member_responses_stream",
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Run the landing stream until the source is drained; return the landing table."""
-    apply_recommended_conf(spark)
-    ensure_layer(spark, "landing")
-    ensure_layer(spark, "quarantine")
+def _drain(stream: DataFrame, files: BatchFiles, outputs: Callable[[DataFrame], dict[str, DataFrame]], mode: str = "append") -> None:
+    """Run the stream until its source is drained, writing the outputs of each batch."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        keyed = ingest.keyed_responses(batch).cache()
-        landed = keyed.where(F.col("reject_reason").isNull()).select(*ingest.LATEST_COLUMNS)
-        upsert_latest(landed, landing_table, ["member_key"], ["fetched_at", "response_id"])
-        rejects = keyed.where(F.col("reject_reason").isNotNull()).select(
-            "response_id", "file_name", "status", "fetched_at", "member_key", "reject_reason",
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-        )
-        write_batch_partition(rejects, reject_table)
-        keyed.unpersist()
+        files.write(batch_id, **outputs(batch))
 
     query = (
-        _stream_source(spark, source_path, schema, max_files_per_trigger)
-        .writeStream.foreachBatch(per_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+        stream.writeStream.outputMode(mode).foreachBatch(per_batch)
+        .option("checkpointLocation", files.progress).trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return read_upserted(spark, landing_table).select(*ingest.LATEST_COLUMNS)
+
+
+def member_landing_stream(
+    spark: SparkSession, source_path: str, schema, state: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The newest landed document per member key.  Responses that cannot land are
+    written as ``rejects``."""
+    files = BatchFiles(spark, state)
+
+    def outputs(batch: DataFrame) -> dict[str, DataFrame]:
+        return {"landed": ingest.member_landing_latest(batch), "rejects": ingest.member_rejected_responses(batch)}
+
+    _drain(_source(spark, source_path, schema, max_files_per_trigger), files, outputs)
+    landed = files.read("landed", MEMBER_SCHEMA)
+    return latest_by_key(landed, ["member_key"], ["fetched_at", "response_id"]).select(*ingest.LATEST_COLUMNS)
 
 
 def alignment_ingest_stream(
-    spark: SparkSession, source_path: str, schema, checkpoint: str, output_path: str,
-    rejects_path: str, max_files_per_trigger: int | None = None,
+    spark: SparkSession, source_path: str, schema, state: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Append each document's raw alignment rows as it arrives; return the rows."""
-    apply_recommended_conf(spark)
-    docs = _stream_source(spark, source_path, schema, max_files_per_trigger)
-    gated = ingest.gate_documents(docs)
-    rows = ingest.alignment_rows(grid_from_documents(keep_where(gated, F.col("accepted"))))
-    rejected = keep_where(gated, ~F.col("accepted")).select(
-        "doc_id", "url", "status", "fetched_at",
-        F.when(~F.col("usable"), F.lit("not_usable")).otherwise(F.lit("null_counts")).alias("reason"),
-    )
-    q1 = (
-        rows.writeStream.format("parquet").option("path", output_path)
-        .option("checkpointLocation", f"{checkpoint}/rows").trigger(availableNow=True).start()
-    )
-    q2 = (
-        rejected.writeStream.format("parquet").option("path", rejects_path)
-        .option("checkpointLocation", f"{checkpoint}/rejects").trigger(availableNow=True).start()
-    )
-    q1.awaitTermination()
-    q2.awaitTermination()
-    return spark.read.schema(rows.schema).parquet(output_path)
+    """The raw alignment rows of every accepted document.  Documents that load no
+    rows are written as ``rejects``, with why."""
+    files = BatchFiles(spark, state)
+
+    def outputs(batch: DataFrame) -> dict[str, DataFrame]:
+        gated = ingest.gate_documents(batch).drop("body").checkpoint(eager=True)
+        return {"rows": ingest.rows_of_gated(gated), "rejects": ingest.rejected_of_gated(gated)}
+
+    _drain(_source(spark, source_path, schema, max_files_per_trigger), files, outputs)
+    return files.read("rows", ALIGNMENT_SCHEMA)
 
 
 def alignment_docs_stream_dedup(
-    spark: SparkSession, source_path: str, schema, checkpoint: str,
-    table: str = "landing.alignment_documents_dedup", max_files_per_trigger: int | None = None,
+    spark: SparkSession, source_path: str, schema, state: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Keep one row per distinct (url, body): the earliest copy by fetched_at
-    then doc_id, and the number of copies.  State is kept for every distinct
-    document, so a copy arriving late, even before its earliest copy, still
-    gives the same final rows."""
-    apply_recommended_conf(spark)
-    ensure_layer(spark, table.split(".")[0])
-    docs = _stream_source(spark, source_path, schema, max_files_per_trigger)
+    """One row per distinct (url, body): the earliest copy by fetched_at then
+    doc_id, and the number of copies.  State is kept for every distinct document,
+    so a copy arriving late, even before its earliest copy, still gives the same
+    final rows."""
+    files = BatchFiles(spark, state)
     # State is keyed by a digest, so it does not hold the documents.
-    grouped = docs.groupBy("url", F.sha2("body", 256).alias("body_sha256")).agg(
-        F.min(F.struct("fetched_at", "doc_id")).alias("_first"),
-        F.count(F.lit(1)).alias("copies"),
-    ).select(
-        "url", "body_sha256",
-        F.col("_first.doc_id").alias("doc_id"), F.col("_first.fetched_at").alias("fetched_at"), "copies",
+    docs = _source(spark, source_path, schema, max_files_per_trigger)
+    copies = docs.groupBy("url", F.sha2("body", 256).alias("body_sha256")).agg(
+        F.min(F.struct("fetched_at", "doc_id")).alias("_first"), F.count(F.lit(1)).alias("copies")
     )
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        # Each batch carries the running state of the groups it touched; the
-        # larger copy count is the newer state.
-        upsert_latest(batch, table, ["url", "body_sha256"], ["copies"])
-
-    query = (
-        grouped.writeStream.outputMode("update").foreachBatch(per_batch)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    return read_upserted(spark, table).select("doc_id", "url", "fetched_at", "copies")
+    running = copies.select("url", "body_sha256", "_first.doc_id", "_first.fetched_at", "copies")
+    _drain(running, files, lambda batch: {"copies": batch}, mode="update")
+    # Each batch holds the running state of the groups it touched; the larger
+    # count is the newer state.
+    latest = latest_by_key(files.read("copies", COPIES_SCHEMA), ["url", "body_sha256"], ["copies"])
+    return latest.select("doc_id", "url", "fetched_at", "copies")

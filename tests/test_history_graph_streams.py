@@ -283,12 +283,7 @@ def test_member_landing_stream_late_rows_across_batches(spark, sf0001, tmp_path)
     from plenaria.streaming import landing as streams
 
     path, schema = _split_files(spark, sf0001, "member_responses", tmp_path)
-    tag = tmp_path.name.replace("-", "_")
-    got = streams.member_landing_stream(
-        spark, path, schema, str(tmp_path / "checkpoint"),
-        landing_table=f"landing.member_stream_test_{tag}", reject_table=f"quarantine.member_stream_test_{tag}",
-        max_files_per_trigger=1,
-    )
+    got = streams.member_landing_stream(spark, path, schema, str(tmp_path / "state"), max_files_per_trigger=1)
     batch = sorted(tuple(r) for r in jobs.member_landing_latest(spark, sf0001).collect())
     assert sorted(tuple(r) for r in got.collect()) == batch
 
@@ -297,10 +292,27 @@ def test_alignment_dedup_stream_late_copies_across_batches(spark, sf0001, tmp_pa
     from plenaria.streaming import landing as streams
 
     path, schema = _split_files(spark, sf0001, "alignment_docs", tmp_path)
-    tag = tmp_path.name.replace("-", "_")
-    got = streams.alignment_docs_stream_dedup(
-        spark, path, schema, str(tmp_path / "checkpoint"), table=f"landing.dedup_stream_test_{tag}",
-        max_files_per_trigger=1,
-    )
+    got = streams.alignment_docs_stream_dedup(spark, path, schema, str(tmp_path / "state"), max_files_per_trigger=1)
     batch = {tuple(r) for r in jobs.alignment_docs_stream_dedup(spark, sf0001).collect()}
     assert {tuple(r) for r in got.collect()} == batch
+
+
+def test_a_replayed_batch_changes_neither_rows_nor_rejects(spark, sf0001, tmp_path):
+    from plenaria.streaming.landing import ALIGNMENT_SCHEMA, alignment_ingest_stream
+    from plenaria.streaming.outputs import BatchFiles
+
+    path, schema = _split_files(spark, sf0001, "alignment_docs", tmp_path, parts=3)
+    rows = alignment_ingest_stream(spark, path, schema, str(tmp_path / "state"), max_files_per_trigger=1)
+    batch = jobs.alignment_ingest(spark, sf0001)
+    assert rows.columns == batch.columns
+    expected = Counter(map(tuple, batch.collect()))
+    assert Counter(map(tuple, rows.collect())) == expected
+
+    files = BatchFiles(spark, str(tmp_path / "state"))
+    rejects = files.read("rejects", "doc_id long, reason string").count()
+    files.write(1, rows=batch, rejects=spark.range(3))
+    assert Counter(map(tuple, files.read("rows", ALIGNMENT_SCHEMA).collect())) == expected
+    assert files.read("rejects", "doc_id long, reason string").count() == rejects
+    # A new start finds the source drained and the rows as they were.
+    again = alignment_ingest_stream(spark, path, schema, str(tmp_path / "state"))
+    assert Counter(map(tuple, again.collect())) == expected

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plenaria import jobs
 from plenaria.functions.scalars import is_json_object
 from plenaria.functions.text import ascii_fold, fold_python
-from plenaria.plans import incremental, ingest
+from plenaria.plans import incremental, ingest, models
 from plenaria.plans.warehouse import member_profile
 from plenaria.sources.http import parses_as_json
 
@@ -35,11 +35,11 @@ def responses(spark, *changes):
 
 
 def test_ids_convert_from_the_text_as_written(spark):
-    written = [{"id": 7000001.0}, {"id": 12.5}, {"id": -5}, {"cpf": "123.456.789-01"}, {"cpf": 12345678901.0}, {"cpf": "none"}]
+    written = [{"id": 7000001.0}, {"id": 12.5}, {"id": -5}, {"cpf": "123.456.789-01"}, {"cpf": 12345678901.0}, {"cpf": "none"}, {"cpf": "123.456"}]
     latest = ingest.member_landing_latest(responses(spark, *[(i, 1, w) for i, w in enumerate(written)]), keep_file_name=True)
     got = {r.member_key: r for r in ingest.annotate_member_documents(latest).collect()}
     assert [got[i]["id"] for i in (0, 2)] == [7000001, -5]
-    assert [got[i]["cpf"] for i in (3, 4)] == [12345678901] * 2
+    assert [got[i]["cpf"] for i in (3, 4, 6)] == [12345678901, 12345678901, 123456]
     failed = {k: [v.column_name for v in r["_violations"]] for k, r in got.items() if r["_violations"]}
     assert failed == {1: ["id"], 5: ["cpf"]}
 
@@ -55,7 +55,7 @@ def test_staged_ids_keep_their_point_and_a_repeated_header_is_rejected(spark):
 
 
 def test_a_late_response_is_not_missed_and_a_rerun_changes_nothing(spark):
-    names = incremental.IncrementalTables("raw.late_members", "landing.late_members", "landing.late_processed")
+    names = incremental.IncrementalTables("raw.late_members", "landing.late_processed")
     every = responses(spark, (1, 20, {"nomeCivil": "new"}), (2, 5, {}), (1, 10, {"nomeCivil": "old"}))
     load = dt.datetime(2025, 1, 1)
     incremental.refresh_members(spark, every.where("response_id = 0"), names, load)
@@ -116,3 +116,19 @@ def test_raw_tables_are_tested_before_any_filter(spark, tmp_path):
         ("id", "not_null", 1, False), ("id", "unique", 1, False), ("id", "not_null", 0, True),
         ("id_parlamentar", "not_null", 0, True), ("id_parlamentar_voz", "not_null", 1, False),
     ]
+
+
+def test_a_forecast_needs_values_in_the_newest_quarter(spark):
+    days = [dt.date(2023, m, 1) for m in (1, 4, 7, 10)]
+    known = [(1, d, 50) for d in days[:3]]
+    schema = "id int, trimestre date, perc_governismo_trimestre int"
+    assert [tuple(r) for r in models.alignment_forecast(spark.createDataFrame(known, schema)).collect()] == [(1, 50.0, 50)]
+    newcomer = spark.createDataFrame([*known, (2, days[3], 70)], schema)
+    assert models.alignment_forecast(newcomer).count() == 0
+
+
+def test_models_of_an_empty_history_are_empty(spark):
+    none = spark.createDataFrame([], "id int, trimestre date, perc_governismo_trimestre int")
+    party = spark.createDataFrame([], "id long, nome_eleitoral_atual string, partido_atual string")
+    assert models.alignment_forecast(none).count() == 0
+    assert models.alignment_clusters(none, party).count() == 0
