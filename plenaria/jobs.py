@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from plenaria.config import apply_recommended_conf, lasting_dir, run_dir
 from plenaria.operators import quality
-from plenaria.plans import analysis, graph, incremental, ingest, models, refresh, spells
+from plenaria.plans import analysis, corrections, graph, incremental, ingest, models, refresh, reports, spells
 from plenaria.plans import warehouse as wh
 from plenaria.sinks import tables as sinks
 from plenaria.sources import http, staged_csv
@@ -364,6 +364,23 @@ def member_alignment_by_legislature(spark: SparkSession, tables_dir: str) -> Dat
     return analysis.alignment_by_legislature(_read(spark, tables_dir, "alignment_docs"), _crosswalk(spark, tables_dir))
 
 
+def alignment_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published quarterly facts to withdraw or add since the crosswalk changed."""
+    raw = _raw(spark, tables_dir, "alignment_raw", "crosswalk_loads", "crosswalk_raw")
+    return corrections.alignment_corrections(**raw)
+
+
+def member_report_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One published report card per member."""
+    tables = _build(spark, tables_dir).tables
+    return reports.publish_report_cards(spark, tables)
+
+
+def member_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change in the members' official records."""
+    return reports.member_change_log(_read(spark, tables_dir, "member_responses"))
+
+
 def crosswalk_email_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each crosswalk mapping checked against the members' e-mail addresses."""
     return graph.crosswalk_email_check(_crosswalk(spark, tables_dir), _read(spark, tables_dir, "member_raw"))

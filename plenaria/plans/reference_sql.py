@@ -403,3 +403,55 @@ SELECT radar AS id_deputado_radar, chamber AS id_deputado_congresso, ids AS emai
   CASE WHEN verdict IN ('missing', 'contradicted') AND len(ids) = 1 THEN ids[1] END AS suggested_id
 FROM judged
 """
+
+# The quarterly mart built with the newest load of the crosswalk.
+REMAPPED_QUARTERLY_MART = f"""
+WITH crosswalk_raw AS (
+  SELECT * FROM crosswalk_loads WHERE data_carga = (SELECT max(data_carga) FROM crosswalk_loads)
+)
+SELECT * FROM ({ALIGNMENT_QUARTERLY_MART})
+"""
+
+# Quarterly facts that only the crosswalk in force at their load gives, or only today's.
+ALIGNMENT_CORRECTIONS = f"""
+WITH typed AS ({ALIGNMENT_TYPED}), now AS ({MEMBER_CROSSWALK}),
+value AS (SELECT * FROM typed WHERE perc_governismo_trimestre IS NOT NULL),
+forced AS (
+  SELECT l.data_carga, max(c.data_carga) AS in_force
+  FROM (SELECT DISTINCT data_carga FROM value) l
+  JOIN (SELECT DISTINCT data_carga FROM crosswalk_loads) c ON c.data_carga <= l.data_carga
+  GROUP BY l.data_carga
+), published AS (
+  SELECT DISTINCT try_cast(trim(c.id_parlamentar) AS INT) AS id, v.trimestre, v.perc_governismo_trimestre, v.data_carga
+  FROM value v JOIN forced f ON v.data_carga = f.data_carga
+  JOIN crosswalk_loads c ON c.data_carga = f.in_force AND try_cast(trim(c.id_parlamentar_voz) AS INT) = v.id
+), due AS (
+  SELECT DISTINCT n.id_deputado_congresso AS id, v.trimestre, v.perc_governismo_trimestre, v.data_carga
+  FROM value v JOIN forced f ON v.data_carga = f.data_carga JOIN now n ON n.id_deputado_radar = v.id
+)
+SELECT *, 'withdraw' AS correction FROM (SELECT * FROM published EXCEPT SELECT * FROM due) WHERE id IS NOT NULL
+UNION ALL
+SELECT *, 'add' AS correction FROM (SELECT * FROM due EXCEPT SELECT * FROM published) WHERE id IS NOT NULL
+"""
+
+# One report card per member, with ranks counted card by card.
+MEMBER_REPORT_CARDS = f"""
+WITH dim AS ({MEMBER_PROFILE}), overall AS ({ALIGNMENT_OVERALL_LATEST}), quarterly AS ({ALIGNMENT_QUARTERLY_LATEST}),
+picked AS (
+  SELECT id, nome_eleitoral_atual, partido_atual, uf_atual, id_legislatura_atual, telefone_gabinete_atual, email_gabinete_atual,
+    row_number() OVER (PARTITION BY id ORDER BY data_carga DESC, nome_eleitoral_atual NULLS LAST, partido_atual NULLS LAST,
+      uf_atual NULLS LAST, id_legislatura_atual NULLS LAST, telefone_gabinete_atual NULLS LAST, email_gabinete_atual NULLS LAST) AS place
+  FROM dim
+), card AS (
+  SELECT p.* EXCLUDE place, o.perc_governismo FROM picked p LEFT JOIN overall o ON p.id = o.id WHERE place = 1
+)
+SELECT c.*,
+  CASE WHEN c.perc_governismo IS NOT NULL THEN 1 + (SELECT count(*) FROM card x
+    WHERE x.id_legislatura_atual IS NOT DISTINCT FROM c.id_legislatura_atual AND x.perc_governismo > c.perc_governismo) END AS legislature_rank,
+  CASE WHEN c.perc_governismo IS NOT NULL THEN 1 + (SELECT count(*) FROM card x
+    WHERE x.id_legislatura_atual IS NOT DISTINCT FROM c.id_legislatura_atual AND x.partido_atual IS NOT DISTINCT FROM c.partido_atual
+      AND x.perc_governismo > c.perc_governismo) END AS party_rank,
+  coalesce((SELECT list({{'trimestre': q.trimestre, 'perc_governismo_trimestre': q.perc_governismo_trimestre}} ORDER BY q.trimestre)
+    FROM quarterly q WHERE q.id = c.id), []) AS quarters
+FROM card c
+"""

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "member_raw", "alignment_raw", "crosswalk_raw", "member_responses", "roster_pages",
-    "alignment_docs", "staged_files",
+    "alignment_docs", "staged_files", "crosswalk_loads",
 )
 
 
@@ -20,6 +20,8 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):

@@ -113,6 +113,32 @@ def test_member_contract_report_matches_python(spark, tables):
     assert {tuple(r) for r in df.collect()} == want
 
 
+def _changes(responses):
+    """Fields that differ between consecutive accepted documents of a member."""
+    per_member = {}
+    for r in responses:
+        key, body = brute.leading_digits(r["file_name"]), brute.landed_object(r["status"], r["body"])
+        if key is not None and body and isinstance(body.get("dados"), dict):
+            values, failed = _member_document(body["dados"])
+            if not failed:
+                links = values["redesocial"]
+                values["redesocial"] = None if links is None else ", ".join(v for v in links if v is not None)
+                per_member.setdefault(key, []).append((r["fetched_at"], r["response_id"], values))
+    for key, documents in per_member.items():
+        documents.sort(key=lambda d: d[:2])
+        for (_, _, old), (at, response, new) in zip(documents, documents[1:]):
+            for name in NAMES:
+                if old[name] != new[name]:
+                    before, after = (None if v is None else str(v) for v in (old[name], new[name]))
+                    yield key, response, at, name, before, after
+
+
+def test_member_change_log_matches_python(spark, tables):
+    df = jobs.member_change_log(spark, tables)
+    assert df.columns == ["member_key", "response_id", "fetched_at", "column_name", "old_value", "new_value"]
+    assert Counter(tuple(r) for r in df.collect()) == Counter(_changes(brute.rows(tables, "member_responses")))
+
+
 def _staged(tables_dir):
     rows = Counter()
     for f in brute.rows(tables_dir, "staged_files"):

@@ -41,6 +41,9 @@ CASES = {
     "staged_file_keys": (jobs.staged_file_keys, ref.STAGED_FILE_KEYS),
     "landing_status_summary": (jobs.landing_status_summary, ref.LANDING_STATUS_SUMMARY),
     "member_landing_latest": (jobs.member_landing_latest, ref.MEMBER_LANDING_LATEST),
+    "alignment_corrections": (jobs.alignment_corrections, ref.ALIGNMENT_CORRECTIONS),
+    "member_report_cards": (jobs.member_report_cards, ref.MEMBER_REPORT_CARDS),
+    "crosswalk_email_check": (jobs.crosswalk_email_check, ref.CROSSWALK_EMAIL_CHECK),
     "alignment_landing_latest": (jobs.alignment_landing_latest, ref.ALIGNMENT_LANDING_LATEST),
 }
 

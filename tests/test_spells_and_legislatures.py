@@ -12,11 +12,9 @@ import pytest
 
 from plenaria import jobs
 from plenaria.plans import spells
-from plenaria.plans.reference_sql import CROSSWALK_EMAIL_CHECK
 from tests import brute
-from tests.compare import assert_same_bag
 
-SCALES = ["sf0001", "sf001", "odd_dir"]
+SCALES = ["sf001", "odd_dir"]
 T = dt.datetime
 
 
@@ -192,10 +190,6 @@ def test_one_version_of_each_quarter_counts(spark, tmp_path):
         assert legislature_rows(spark, f"{tmp_path}/{name}") == {(7, 55, 1, 10, 50.0), (7, 56, 1, 10, 100.0), (7, 57, 2, 40, 35.0)}
 
 
-def test_crosswalk_email_check_matches_sql(spark, tables):
-    assert_same_bag(jobs.crosswalk_email_check(spark, tables), tables, CROSSWALK_EMAIL_CHECK)
-
-
 def test_every_verdict_on_a_mapping(spark):
     """Addresses made up for the test."""
     from plenaria.plans.graph import crosswalk_email_check

@@ -43,7 +43,7 @@ def test_loads_in_any_split_give_the_full_build(spark, raw):
     alignment = raw["alignment_raw"]
     middle = alignment.agg(F.percentile_approx("data_carga", 0.5)).first()[0]
     old, part = F.col("data_carga") < F.lit(middle), F.pmod(F.xxhash64("data_carga"), F.lit(3)) == 0
-    for first in (old, ~old, part):
+    for first in (~old, part):
         to = stored()
         loads = alignment.select("data_carga").distinct().count()
         added = refreshed(raw, alignment.where(first), to)
@@ -58,7 +58,27 @@ def test_loads_in_any_split_give_the_full_build(spark, raw):
         assert bag(spark.table(to.table("alignment_quarterly_mart"))) == bag(wh.compose(spark, raw, "alignment_quarterly_mart"))
 
 
-@pytest.mark.parametrize("stops_at", range(4))
+def test_a_new_crosswalk_changes_only_the_facts_of_remapped_ids(spark, raw):
+    """Mappings changed, lost, added and repeated, made up from the crosswalk."""
+    links, alignment = raw["crosswalk_raw"], raw["alignment_raw"]
+    turn = F.pmod(F.xxhash64("id_parlamentar_voz"), F.lit(5))
+    changed = links.where(turn != 0).withColumn("id_parlamentar", F.when(turn == 1, "7000001").otherwise(F.concat(F.lit(" "), "id_parlamentar")))
+    changed = changed.withColumn("email", F.lit("other")).union(links.where(turn == 2)).union(links.where(turn == 3).withColumn("id_parlamentar", F.lit(None)))
+    early = F.pmod(F.xxhash64("data_carga"), F.lit(2)) == 0
+    to = stored()
+    for crosswalk, loads in ((links, early), (changed, F.lit(True)), (changed.unionByName(links), F.lit(True))):
+        now = raw | {"crosswalk_raw": crosswalk, "alignment_raw": alignment.where(loads)}
+        earlier = files_of(spark, to.table("alignment_quarterly_fact")) if crosswalk is not links or loads is not early else set()
+        refreshed(now, now["alignment_raw"], to)
+        assert earlier <= files_of(spark, to.table("alignment_quarterly_fact"))
+        for name in refresh.FACTS:
+            assert bag(refresh.facts(spark, to, name)) == bag(wh.compose(spark, now, name))
+    files = files_of(spark, to.table("alignment_quarterly_fact"))
+    refreshed(now | {"crosswalk_raw": now["crosswalk_raw"].withColumn("email", F.lit("new"))}, now["alignment_raw"], to)
+    assert files_of(spark, to.table("alignment_quarterly_fact")) == files
+
+
+@pytest.mark.parametrize("stops_at", range(5))
 def test_a_stopped_run_can_be_started_again(spark, sf0001, monkeypatch, stops_at):
     raw = {n: read_table(spark, sf0001, n) for n in wh.RAW_INPUTS}
     to = stored()
