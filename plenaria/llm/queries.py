@@ -17,7 +17,7 @@ from plenaria.llm.fingerprint import edit_resistance
 from plenaria.llm.language_id import fit, identify_languages, training_sample
 from plenaria.llm.mixing import mix_sources, word_count
 from plenaria.llm.packing import pack_documents
-from plenaria.llm.records import read_records, token_starts, write_records
+from plenaria.llm.records import read_records, store_index, token_starts, write_records
 from plenaria.llm.secret_scan import find_secrets
 from plenaria.llm.simhash import near_duplicates
 from plenaria.llm.token_alignment import align_tokenizers, score_links, stored, vocabulary_size
@@ -91,7 +91,7 @@ def token_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     its number of tokens and their checksum."""
     folder = run_dir(spark, "token-records")
     docs = read_table(spark, tables_dir, "documents")
-    index = write_records(docs, vocabulary(), folder, END_OF_TEXT).checkpoint(eager=True)
+    index = store_index(write_records(docs, vocabulary(), folder, END_OF_TEXT), folder)
     records = read_records(token_starts(index), folder)
     return records.select(
         F.col("id").alias("doc_id"),

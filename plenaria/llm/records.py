@@ -13,8 +13,8 @@ is one byte that tells whether an id follows, the id (8 bytes, signed), one
 byte for the width of a token id (2 or 4), and the token ids.
 
 Each task writes one file under a name of its own and returns its index rows.
-The index, a table, is what commits a file: if a task runs twice, the index
-names the file of the attempt that counted, and readers never see the other.
+The index, a table beside the files, is what commits a file: if a task runs twice,
+the index names the file of the attempt that counted, and readers never see the other.
 """
 
 from __future__ import annotations
@@ -30,12 +30,13 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from plenaria.llm.words import PieceEncoder, WordTable, text_groups, words_are_separate
+from plenaria.llm.suffix_bpe import SuffixBpe
+from plenaria.llm.words import WordTable, text_groups, words_are_separate
 
 _HEAD = struct.Struct("<QI")
 _TAIL = struct.Struct("<I")
@@ -71,6 +72,7 @@ def unpack_record(record: bytes) -> tuple[int | None, np.ndarray]:
 
 
 def _filesystem(uri: str) -> tuple[fs.FileSystem, str]:
+    uri = uri.replace("s3a://", "s3://", 1)  # Hadoop's name for the same store
     return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
 
 
@@ -84,8 +86,7 @@ def text_encoder(tokenizer_json: str) -> Callable[[list[str]], Iterable[bytes]]:
     its own, to ids of 4 bytes.  Where words are separate, each distinct word
     goes through the library once."""
     if words_are_separate(tokenizer_json):
-        pieces = PieceEncoder(tokenizer_json)
-        return WordTable(lambda words: map(_packed, pieces.encode(words)), b"".join).encode
+        return WordTable(SuffixBpe(tokenizer_json).encode, b"".join).encode
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -148,13 +149,25 @@ def write_records(
             out.close()
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # As many files as the input has splits, so that they do not grow with it.
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.rdd.getNumPartitions())
     ordered = rows.repartitionByRange(parts, F.col("id").asc_nulls_first()).sortWithinPartitions(
         F.col("id").asc_nulls_first(), "text"
     )
     return ordered.mapInArrow(run, INDEX_SCHEMA)
 
 
+def store_index(index: DataFrame, folder: str) -> DataFrame:
+    """Write the records and, beside them, their index; ``stored_index`` finds it
+    again in any later session."""
+    index.write.parquet(f"{folder}/index")
+    return stored_index(index.sparkSession, folder)
+
+
+def stored_index(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index")
+
+
 def token_starts(index: DataFrame) -> DataFrame:
     """``index`` with ``start``, the number of tokens in all records before."""
     files = index.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))

@@ -3,8 +3,9 @@
 Some tokenizers never let a token cross white space.  For those, the ids of a
 text are the ids of its white-space separated words in order, so a word that
 occurs a million times is encoded once.  ``WordTable`` keeps the words seen so
-far with their ids.  It holds a bounded number of words and starts afresh when
-full, so a worker's memory does not grow with the corpus.
+far with their ids.  It holds a bounded number of words, so a worker's memory does
+not grow with the corpus.  When it is full it keeps the words of the texts at hand,
+and the frequent ones are nearly always among them.
 """
 
 from __future__ import annotations
@@ -67,11 +68,10 @@ class WordTable:
         seen = set(chain.from_iterable(split))
         new = seen.difference(self._ids)
         if new and len(self._ids) + len(new) > self._limit:
-            self._ids.clear()
-            new = seen
+            self._ids = {w: self._ids[w] for w in seen.difference(new)}
         if new:
-            ordered = sorted(new)
-            self._ids.update(zip(ordered, self._encode_words(ordered)))
+            words = list(new)
+            self._ids.update(zip(words, self._encode_words(words)))
         ids_of = self._ids.__getitem__
         for words in split:
             yield self._join(map(ids_of, words))

@@ -9,7 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from plenaria.llm.records import pack_record, read_records, token_starts, unpack_record, write_records
+from plenaria.llm import queries
+from plenaria.llm.records import (
+    pack_record, read_records, store_index, stored_index, token_starts, unpack_record, write_records,
+)
+from plenaria.llm.suffix_bpe import SuffixBpe
 from plenaria.llm.word_bpe import TrieBpe, encode_and_decode, read_tokenizer
 from plenaria.llm.words import WordTable, split_words, words_are_separate
 
@@ -54,7 +58,17 @@ def test_separate_words_are_told_from_spaced_ones():
         TrieBpe(read_tokenizer(spaced))
 
 
-def test_word_table_starts_afresh_when_full():
+def test_suffix_encoder_gives_the_librarys_ids(library):
+    draw = random.Random(9)
+    latin = [chr(c) for c in range(0x21, 0x250)] + list("eeeaaaiiissttnn'" * 30)
+    words = ["".join(draw.choices(latin, k=draw.randrange(1, 20))) for _ in range(20_000)]
+    odd = [w for t in ODD_TEXTS if t for w in split_words(t)] + ["a\0b", "ΟΔΟΣ", "e\u0301", "\x1c", "<|endoftext|>s"]
+    for some in (words, words[:50] + odd + words[50:99], odd):
+        for word, ids in zip(some, SuffixBpe(read_tokenizer(VOCABULARY)).encode(some), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode(word, add_special_tokens=False).ids, word
+
+
+def test_a_full_word_table_keeps_the_words_at_hand():
     calls = []
 
     def encode(words):
@@ -64,7 +78,9 @@ def test_word_table_starts_afresh_when_full():
     table = WordTable(encode, limit=3)
     assert list(table.encode(["a bb", "a"])) == [[1, 2], [1]]
     assert list(table.encode(["ccc dddd a"])) == [[3, 4, 1]]
-    assert calls == [2, 3]
+    assert calls == [2, 2]
+    assert list(table.encode(["bb a"])) == [[2, 1]]
+    assert calls == [2, 2, 1]
     assert split_words("a\x1cb \x85c") == ["a\x1cb", "c"]
 
 
@@ -112,3 +128,22 @@ def test_records_come_back_in_order(spark, library, tmp_path):
     assert some.count() == sum(r.n_tokens > 1 for r in got)
     empty = write_records(docs.limit(0), VOCABULARY, str(tmp_path / "none"), end_id=2).checkpoint(eager=True)
     assert read_records(token_starts(empty), str(tmp_path / "none")).count() == 0
+
+
+def test_a_later_session_finds_the_records(spark, tmp_path):
+    folder = str(tmp_path / "rec")
+    store_index(write_records(odd_documents(spark), VOCABULARY, folder, end_id=2), folder)
+    assert read_records(token_starts(stored_index(spark, folder)), folder).count() == odd_documents(spark).count()
+
+
+def test_token_record_figures(spark, library, tmp_path):
+    rows = [(i, t) for i, t in enumerate(ODD_TEXTS)] + [(100, "the last one " * 5000)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    expected, start = set(), 0
+    for key, text in rows:
+        ids = np.array(library.encode(text or "", add_special_tokens=False).ids + [2], "<u4")
+        expected.add((key, start, len(ids), crc32(ids.tobytes())))
+        start += len(ids)
+    found = queries.token_records(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
+    assert set(map(tuple, found.collect())) == expected
