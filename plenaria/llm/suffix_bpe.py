@@ -12,7 +12,6 @@ common punctuation.  All others go through the tokenizers library one by one.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,11 +20,9 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from plenaria.llm.byte_bpe import byte_of_symbol
+from plenaria.llm.words import WORD_END, encode_plain_together
 
 CLOSING = "\0"
-WORD_END = "\n"
-# Anything but printable Latin text: control signs, other scripts, combining marks.
-_DOUBTFUL = re.compile(r"[^\n\x21-\x7E\xA1-\xAC\xAE-\u024F\u2010-\u2027\u2030-\u205E\u20AC]")
 
 
 class SuffixBpe:
@@ -58,9 +55,6 @@ class SuffixBpe:
         self._word_end = ranks[(WORD_END + CLOSING).encode()]
         self._encode = tiktoken.Encoding("suffix", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
 
-    def _is_plain(self, text: str) -> bool:
-        return not (_DOUBTFUL.search(text) or any(s in text for s in self._special))
-
     def _encode_plain(self, words: list[str]) -> Iterator[bytes]:
         """All words at once: a sign of its own ends each."""
         pieces = self._pieces(WORD_END.join([*words, ""]).lower())
@@ -71,14 +65,9 @@ class SuffixBpe:
             yield ids[start:end]
             start = end + 4
 
+    def _encode_other(self, words: list[str]) -> Iterator[bytes]:
+        for word in words:
+            yield np.array(self._library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
     def encode(self, words: list[str]) -> Iterator[bytes]:
-        if self._is_plain(WORD_END.join(words)):
-            yield from self._encode_plain(words)
-            return
-        plain = [self._is_plain(w) for w in words]
-        found = self._encode_plain([w for w, p in zip(words, plain) if p])
-        for word, is_plain in zip(words, plain):
-            if is_plain:
-                yield next(found)
-            else:
-                yield np.array(self._library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        return encode_plain_together(words, self._special, self._encode_plain, self._encode_other)

@@ -19,12 +19,39 @@ import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
+from plenaria.llm.byte_bpe import byte_of_symbol
+
 # str.split() also splits at these four control characters, which are not
 # white space in Unicode's sense.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
 
+# Words whose normalisation is beyond doubt hold nothing else: Latin letters and
+# common punctuation, but no control signs, other scripts or combining marks.
+_DOUBTFUL = re.compile(r"[^\n\x21-\x7E\xA1-\xAC\xAE-\u024F\u2010-\u2027\u2030-\u205E\u20AC]")
+WORD_END = "\n"
+
+
+def encode_plain_together(
+    words: list[str], special: Iterable[str], encode_plain: Callable[[list[str]], Iterator], encode_other: Callable[[list[str]], Iterator]
+) -> Iterator:
+    """The ids of each word, in order, from ``encode_plain`` for plain words and
+    ``encode_other`` for doubtful ones and those with a special token."""
+
+    def is_plain(text: str) -> bool:
+        return not (_DOUBTFUL.search(text) or any(s in text for s in special))
+
+    if is_plain(WORD_END.join(words)):
+        yield from encode_plain(words)
+        return
+    plain = [is_plain(w) for w in words]
+    found = encode_plain([w for w, p in zip(words, plain) if p])
+    others = encode_other([w for w, p in zip(words, plain) if not p])
+    for p in plain:
+        yield next(found if p else others)
+
+
 def split_words(text: str) -> list[str]:
     """The maximal runs without Unicode white space."""
     if any(c in text for c in _SEPARATORS):
@@ -93,8 +120,11 @@ class PieceEncoder:
         self._library = Tokenizer.from_str(tokenizer_json)
         self._model = self._library.model
         self._encode_pieces = encode_pieces or self._encode_with_library
-        # For plain ASCII the normalizer only lower-cases and symbols are characters.
-        self._plain_pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        # For plain words the normalizer only lower-cases.
+        pieces = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self._plain_pieces = regex.compile(f"{WORD_END}|{pieces}").findall
+        self._symbol = {b: s for s, b in byte_of_symbol().items()}
+        self._plain: dict[str, tuple[int, ...]] = {}
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         longest_first = sorted(self.special, key=len, reverse=True)
         self._special_pattern = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if longest_first else None
@@ -105,14 +135,31 @@ class PieceEncoder:
         return {p: tuple([t.id for t in tokenize(p)]) for p in pieces}
 
     def _pieces(self, word: str) -> list[str]:
-        if word.isascii() and word.isprintable():
-            return self._plain_pieces(word.lower())
         text = self._library.normalizer.normalize_str(word)
         return [p for p, _ in self._library.pre_tokenizer.pre_tokenize_str(text) if p]
 
     def encode(self, words: list[str]) -> Iterator[tuple[int, ...]]:
         """Ids of each word.  A special token stands for itself and cuts the
         word it is in."""
+        return encode_plain_together(words, self.special, self._encode_plain, self._encode_other)
+
+    def _encode_plain(self, words: list[str]) -> Iterator[tuple[int, ...]]:
+        pieces = self._plain_pieces(WORD_END.join([*words, ""]).lower())
+        if len(self._plain) > 400_000:
+            self._plain.clear()
+        new = set(pieces).difference(self._plain, WORD_END)
+        symbols = {p: p if p.isascii() else "".join(map(self._symbol.__getitem__, p.encode())) for p in new}
+        ids = self._encode_pieces(symbols.values())
+        self._plain.update((p, ids[s]) for p, s in symbols.items())
+        ids_of, word = self._plain.__getitem__, ()
+        for piece in pieces:
+            if piece == WORD_END:
+                yield word
+                word = ()
+            else:
+                word += ids_of(piece)
+
+    def _encode_other(self, words: list[str]) -> Iterator[tuple[int, ...]]:
         find_special = self._special_pattern.search if self._special_pattern else lambda word: None
         cut = [self._special_pattern.split(w) if find_special(w) else self._pieces(w) for w in words]
         special = {i for i, w in enumerate(words) if find_special(w)}
