@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from plenaria.llm.words import text_groups
 
 UNDETERMINED = "und"
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+# Number signs such as fractions and circled digits are word signs, but no letters.
+_NUMBER_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha())
+_NOT_LETTERS = re.compile(rf"[\W\d_{_NUMBER_SIGNS}]+")
 _BUCKETS = 1 << 17
 _LONGEST = 4
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd multiplier that spreads the bits

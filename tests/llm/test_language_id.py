@@ -1,11 +1,13 @@
 """The CRF: forward-backward against enumeration, accuracy on unseen texts."""
 
 import itertools
+from zlib import crc32
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from plenaria.llm import queries
 from plenaria.llm.language_id import _lanes, fit, identify_languages, training_sample
 
 
@@ -58,7 +60,7 @@ def test_words_of_a_switched_text_are_told_apart(documents, model):
 
 
 def test_odd_texts(spark, model):
-    rows = [(1, None), (2, ""), (3, "12 +- 3!"), (4, "the " * 30_000), (4, "the " * 30_000), (None, "nicht der")]
+    rows = [(1, None), (2, ""), (3, "12 +- 3! ½ ②"), (4, "the " * 30_000), (4, "the " * 30_000), (None, "nicht der")]
     docs = spark.createDataFrame([(*r, "x", 0.5) for r in rows], "doc_id long, text string, lang_pred string, score double")
     got = identify_languages(docs, model)
     assert got.columns == ["doc_id", "text", "lang_pred", "score", "lang_score"]
@@ -77,3 +79,14 @@ def test_the_training_sample_is_bounded_for_repeated_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     sample = training_sample(docs, "doc_id", "text", "lang", 8)
     assert sorted(sample) == sorted([("text 0", "en"), ("ein Text", "de")] + [(f"other {i}", "en") for i in range(2, 9)])
+
+
+def test_document_language_figures(spark, tmp_path):
+    """A third of the documents is held out, whatever their language."""
+    texts = {"en": "the house and the garden are", "de": "das haus und der garten sind", None: "½ ②"}
+    rows = [(i, texts[lang], lang) for i, lang in enumerate(["en", "de", None] * 40)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.document_languages(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "held_out", "lang_pred", "score"]
+    expected = {(i, crc32(str(i).encode()) % 3 == 1, lang or "und") for i, _, lang in rows}
+    assert {tuple(r)[:3] for r in found.collect()} == expected
