@@ -20,12 +20,26 @@ from plenaria.llm.word_bpe import encode_and_decode
 from plenaria.sources.tables import read_table
 
 
+USED = ("doc_id", "text", "lang", "source")
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """The columns that the stages use, and all others in one, so that no name
+    clashes with what an operator adds."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in USED]
+    return docs.select(*USED, F.struct(F.lit(0).alias("_"), *others).alias("others"))
+
+
+def unpacked(kept: DataFrame, columns: list[str]) -> DataFrame:
+    return kept.select([F.col(c) if c in USED else F.col(f"others.`{c}`") for c in columns])
+
+
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a word in any language (score 0); ``lang`` becomes
     the predicted language."""
     model = fit(training_sample(docs, "doc_id", "text", "lang", SAMPLE_PER_LANGUAGE))
-    labelled = identify_languages(docs, model).where("lang_score > 0")
-    return labelled.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    labelled = identify_languages(packed(docs), model).where("lang_score > 0")
+    return unpacked(labelled.withColumn("lang", F.col("lang_pred")), docs.columns)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,14 +51,14 @@ def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
     shared_dir(spark)
-    return drop_near_duplicates(docs, shingle=3, radius=3)
+    return unpacked(drop_near_duplicates(packed(docs), shingle=3, radius=3), docs.columns)
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of small sources, up to twice, to reach the target
     weights; every document is used at least once."""
     shared_dir(spark)
-    return mix_sources(docs, word_count(F.col("text")), max_repeats=2.0).select(docs.columns)
+    return unpacked(mix_sources(packed(docs), word_count(F.col("text")), max_repeats=2.0), docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
