@@ -263,20 +263,22 @@ def member_landing_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     keyed = ingest.keyed_responses(responses)
     target = _scoped("landing", "member_documents", tables_dir)
     landed = keyed.where(F.col("reject_reason").isNull()).select(*ingest.LATEST_COLUMNS)
-    sinks.upsert_latest(landed, target, ["member_key"], ["fetched_at", "response_id"])
+    by = ["member_key"], ["fetched_at", "response_id"]
+    sinks.upsert_latest(landed, target, *by)
     sinks.write_table(ingest.member_rejected_responses(responses),
                       _scoped("quarantine", "member_responses", tables_dir))
-    return sinks.read_upserted(spark, target).select(*ingest.LATEST_COLUMNS)
+    return sinks.read_upserted(spark, target, *by).select(*ingest.LATEST_COLUMNS)
 
 
 def alignment_landing_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _read(spark, tables_dir, "alignment_docs")
     target = _scoped("landing", "alignment_documents", tables_dir)
     landed = docs.where(landing_src.landed_flag("status", "body")).select("url", "doc_id", "fetched_at", "body")
-    sinks.upsert_latest(landed, target, ["url"], ["fetched_at", "doc_id"])
+    by = ["url"], ["fetched_at", "doc_id"]
+    sinks.upsert_latest(landed, target, *by)
     rejected = docs.where(~landing_src.landed_flag("status", "body")).select("doc_id", "url", "status", "fetched_at")
     sinks.write_table(rejected, _scoped("quarantine", "alignment_documents", tables_dir))
-    return sinks.read_upserted(spark, target).select("url", "doc_id", "fetched_at", "body")
+    return sinks.read_upserted(spark, target, *by).select("url", "doc_id", "fetched_at", "body")
 
 
 def member_ingest(spark: SparkSession, tables_dir: str, load_ts: _dt.datetime = ingest.DEFAULT_LOAD_TS) -> DataFrame:

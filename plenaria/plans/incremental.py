@@ -48,8 +48,9 @@ def refresh_members(
         F.lit(load_ts).cast("timestamp_ntz").alias("data_carga"),
     )
     seen = todo.select("response_id").checkpoint(eager=True)
-    upsert_latest(outcomes, tables.outcomes, ["member_key"], ["fetched_at", "response_id"])
+    by = ["member_key"], ["fetched_at", "response_id"]
+    upsert_latest(outcomes, tables.outcomes, *by)
     append_table(seen, tables.processed)
-    return read_upserted(spark, tables.outcomes).where("accepted").select(
+    return read_upserted(spark, tables.outcomes, *by).where("accepted").select(
         *ingest.MEMBER_COLUMNS, "arquivo_origem", "data_carga"
     )
