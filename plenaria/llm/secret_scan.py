@@ -27,8 +27,7 @@ ASSIGNMENT = re.compile(
 )
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEXADECIMAL = re.compile(r"[0-9a-f]{16,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
-CANDIDATE_SIGN = re.compile(r"[A-Za-z0-9+/_=-]")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}")
 DIGIT = re.compile(r"\d")
 # Words near which an unusual string may be a secret, and how near.
 SENSITIVE = re.compile(r"password|passwd|passphrase|secret|token|api_?key|private|credential|bearer|authorization|akia", re.IGNORECASE | re.ASCII)
@@ -57,22 +56,21 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def near_sensitive_words(text: str) -> Iterator[tuple[int, int]]:
-    """(start, end) of the strings of 12 or more signs near a sensitive word."""
+    """(start, end) of the strings of 12 or more signs of which any part lies
+    near a sensitive word, in order."""
     lower = text.encode("utf-8", "surrogatepass").lower()
     if not any(word in lower for word in _SENSITIVE_WORDS):
         return
-    last = -1
-    for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, max(word.start() - REACH, last, 0), min(word.end() + REACH, len(text))):
-            # The reach may cut a string short: take the whole of it.
-            start, end = m.span()
-            while start > 0 and CANDIDATE_SIGN.match(text, start - 1):
-                start -= 1
-            while end < len(text) and CANDIDATE_SIGN.match(text, end):
-                end += 1
-            if start >= last:
-                last = end
-                yield start, end
+    # Words and strings are both in order, so one walk over each is enough.
+    words = SENSITIVE.finditer(text)
+    word = next(words, None)
+    for string in CANDIDATE.finditer(text):
+        while word and word.end() + REACH <= string.start():
+            word = next(words, None)
+        if word is None:
+            return
+        if string.end() > word.start() - REACH:
+            yield string.span()
 
 
 def surroundings(text: str, start: int, end: int, reach: int = 256) -> str:
@@ -107,11 +105,15 @@ class NoveltyTest:
         return len(self._compress(before + b" " + candidate.encode())) - len(self._compress(before))
 
     def spans(self, text: str, known: list[tuple[int, int, int]], threshold: float) -> list[tuple[int, int, int]]:
-        """Strings near a sensitive word, outside ``known`` spans, that add at
-        least ``threshold`` bytes per character."""
+        """Strings near a sensitive word, outside the ``known`` spans (sorted),
+        that add at least ``threshold`` bytes per character."""
         found = []
+        passed, known_until = 0, 0
         for start, end in near_sensitive_words(text):
-            if any(s < end and start < e for s, _, e in known):
+            while passed < len(known) and known[passed][0] < end:
+                known_until = max(known_until, known[passed][2])
+                passed += 1
+            if start < known_until:
                 continue
             around = surroundings(text, start, end)
             if self.extra_bytes(around, text[start:end]) >= threshold * (end - start):
@@ -146,11 +148,10 @@ def frequent_words(docs: DataFrame, text_col: str = "text", size: int = 4096) ->
         yield counted()
 
     counts = docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(run, "word string, n long")
-    # Words rarer than one in a thousand documents are not frequent at any size
-    # of corpus; without them each task has few words to offer.
-    often = F.col("n") >= docs.count() / 1000
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).where(often).orderBy(F.desc("n"), "word").limit(size).collect()
-    return b" ".join([r["word"].encode("utf-8", "surrogatepass") for r in reversed(top)] + list(_SENSITIVE_WORDS))
+    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
+    # One row of at most ``size`` words, put together on an executor.
+    words = top.agg(F.sort_array(F.collect_list(F.struct("n", "word")))["word"]).first()[0]
+    return b" ".join([w.encode("utf-8", "surrogatepass") for w in words] + list(_SENSITIVE_WORDS))
 
 
 def find_secrets(
