@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plenaria.config import run_dir, shared_dir
 from plenaria.llm.exact_dedup import drop_exact_duplicates
 from plenaria.llm.language_id import fit, identify_languages, training_sample
-from plenaria.llm.mixing import mix_sources, word_count
+from plenaria.llm.mixing import mix_sources, with_token_counts
 from plenaria.llm.queries import SAMPLE_PER_LANGUAGE, token_digests, vocabulary
 from plenaria.llm.simhash import drop_near_duplicates
 from plenaria.llm.word_bpe import encode_and_decode
@@ -57,8 +57,9 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of small sources, up to twice, to reach the target
     weights; every document is used at least once."""
-    shared_dir(spark)
-    return unpacked(mix_sources(packed(docs), word_count(F.col("text")), max_repeats=2.0), docs.columns)
+    folder = run_dir(spark, "corpus-token-counts")
+    with_token_counts(packed(docs), vocabulary()).write.parquet(folder)
+    return unpacked(mix_sources(spark.read.parquet(folder), F.col("tokens"), max_repeats=2.0), docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

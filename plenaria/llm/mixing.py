@@ -8,23 +8,44 @@ from a limit on how often a source may be repeated.
 The weights are then realised in blocks.  Each source's documents are dealt
 into a fixed number of blocks.  Every pass over a source takes its blocks in a
 fresh random order, and the last pass stops where the source's token budget is
-spent.  Only sums per source and block are ever gathered.
+spent.  Within its block's stretch of the order each document has a random place
+of its own, so sources alternate document by document however large the blocks
+are.  Only sums per source and block are ever gathered.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from plenaria.llm.suffix_bpe import SuffixBpe
+from plenaria.llm.words import WordTable, text_groups
 
 _HALVINGS = 4  # bisection steps answered by one pass over the source totals
 _PASSES = 5
 
 
-def word_count(text: Column) -> Column:
-    """White-space separated words, as a measure of tokens."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
+def with_token_counts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", name: str = "tokens") -> DataFrame:
+    """``docs`` with the number of tokens of each text (0 for null) as a last
+    column ``name``.  Each distinct word is encoded once.  The vocabulary's tokens
+    must not cross white space."""
+    with open(tokenizer_path, encoding="utf-8") as f:
+        shared = docs.sparkSession.sparkContext.broadcast(f.read())
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = SuffixBpe(shared.value).encode
+        table = WordTable(lambda words: (len(ids) // 4 for ids in encode(words)), sum)
+        for batch in batches:
+            counts = [n for _, texts in text_groups(batch.column(at)) for n in table.encode(texts)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts, pa.int64())], [*batch.schema.names, name])
+
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(name, T.LongType())]))
 
 
 def _exponent(totals: DataFrame, target_entropy: float | None, max_repeats: float, budget: float | None) -> float:
@@ -77,7 +98,7 @@ def mix_sources(
     """``docs`` as they are to be read: one row per use of a document, with the
     columns ``mix_tokens``, ``mix_weight`` (its source's target share),
     ``mix_epoch`` (0 for its first use) and ``mix_slot`` (0 to 1: where in the
-    training order its block comes; any stretch of slots holds the target mix).
+    training order it comes; any stretch of slots holds the target mix).
 
     ``target_entropy`` (in nats) is used if given, ``max_repeats`` otherwise.
     Without a ``budget`` in tokens the mix is as large as it takes to use every
@@ -85,16 +106,17 @@ def mix_sources(
     of the sources above their weight out; the last block taken may miss a
     source's budget by up to half its size.
 
-    A document without words counts as one token.  A null source is a source
-    of its own, named like the empty string.  Repeated rows are dealt to the
-    same block.  An empty table gives an empty result."""
+    A document without tokens counts as one.  A null source is a source of its
+    own, named like the empty string.  Repeated rows get the same slots.  Columns
+    of ``docs`` with one of the added names make that name ambiguous in the result.
+    An empty table gives an empty result."""
     source = F.coalesce(F.col(source_col).cast("string"), F.lit(""))
     dealt = docs.select(
         F.struct("*").alias("row"),
         source.alias("source"),
-        F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(blocks)).alias("block"),
+        F.xxhash64(F.col(id_col), F.lit(seed)).alias("place"),
         F.greatest(tokens, F.lit(1)).cast("long").alias("tokens"),
-    )
+    ).withColumn("block", F.pmod("place", F.lit(blocks)))
     sums = dealt.groupBy("source", "block").agg(F.sum("tokens").alias("tokens")).checkpoint(eager=True)
     totals = sums.groupBy("source").agg(F.sum("tokens").alias("tokens")).checkpoint(eager=True)
     if totals.isEmpty():
@@ -116,20 +138,24 @@ def mix_sources(
     )
     order = Window.partitionBy("source", "epoch").orderBy(F.xxhash64("block", "epoch", "source", F.lit(seed)), "block")
     every = Window.partitionBy("source", "epoch")
-    done = (F.sum("tokens").over(order) - F.col("tokens")) / F.sum("tokens").over(every)
-    half = F.col("tokens") / F.sum("tokens").over(every) / 2
+    width = F.col("tokens") / F.sum("tokens").over(every)
+    begin = F.col("epoch") + F.sum("tokens").over(order) / F.sum("tokens").over(every) - F.col("width")
+    # The blocks in use fill the order from 0 to 1.
+    length = F.max(F.col("begin") + F.col("width")).over(Window.partitionBy("source"))
     plan = (
-        epochs.withColumns({"done": F.col("epoch") + done, "half": half})
-        .where(F.col("done") + F.col("half") <= F.col("passes"))
-        .select("source", "block", "epoch", "weight", F.least(F.col("done") / F.col("passes"), F.lit(1.0)).alias("slot"))
+        epochs.withColumn("width", width)
+        .withColumn("begin", begin)
+        .where(F.col("begin") + F.col("width") / 2 <= F.col("passes"))
+        .select("source", "block", "epoch", "weight", (F.col("begin") / length).alias("begin"), (F.col("width") / length).alias("width"))
         .groupBy("source", "block")
-        .agg(F.collect_list(F.struct("epoch", "weight", "slot")).alias("uses"))
+        .agg(F.collect_list(F.struct("epoch", "weight", "begin", "width")).alias("uses"))
         .checkpoint(eager=True)
     )
-    return dealt.join(plan, ["source", "block"]).select("row", "tokens", F.inline("uses")).select(
+    within = F.pmod(F.xxhash64("place", "epoch"), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    return dealt.join(plan, ["source", "block"]).select("row", "tokens", "place", F.inline("uses")).select(
         "row.*",
         F.col("tokens").alias("mix_tokens"),
         F.col("weight").alias("mix_weight"),
         F.col("epoch").alias("mix_epoch"),
-        F.col("slot").alias("mix_slot"),
+        F.least(F.col("begin") + F.col("width") * within, F.lit(1.0)).alias("mix_slot"),
     )

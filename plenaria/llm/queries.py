@@ -15,7 +15,7 @@ from plenaria.config import run_dir, shared_dir
 from plenaria.llm.exact_dedup import exact_duplicates
 from plenaria.llm.fingerprint import edit_resistance
 from plenaria.llm.language_id import fit, identify_languages, training_sample
-from plenaria.llm.mixing import mix_sources, word_count
+from plenaria.llm.mixing import mix_sources, with_token_counts
 from plenaria.llm.packing import pack_documents
 from plenaria.llm.records import read_records, store_index, token_starts, write_records
 from plenaria.llm.secret_scan import find_secrets
@@ -45,9 +45,10 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training order of all documents with small sources repeated up to
     twice: document, source, tokens, weight, epoch and slot of each use."""
     shared_dir(spark)
-    docs = read_table(spark, tables_dir, "documents")
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("words"))
-    return mix_sources(sized, F.col("words"), max_repeats=2.0).drop("words")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    # Stored without the texts, so that these are encoded once.
+    sized = with_token_counts(docs, vocabulary()).drop("text").checkpoint(eager=True)
+    return mix_sources(sized, F.col("tokens"), max_repeats=2.0).drop("tokens")
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
