@@ -1,10 +1,11 @@
 """Analyses over the warehouse: current values, changes, group statistics,
 outliers, key checks and load profiles.
 
-Every "latest" choice is two partial aggregations (per key and load, then per
-key with ``max_by``), so a member or party holding a large share of rows is
-reduced map-side before any shuffle.  Window functions only run over
-pre-aggregated rows (one per member and quarter).
+The overall and dimension "latest" choices are two partial aggregations (per key
+and load, then per key with ``max_by``), so a member or party holding a large
+share of rows is reduced map-side before any shuffle.  Quarterly rows are nearly
+all of different loads, so there the newest load is found first and joined.
+Window functions only run over pre-aggregated rows (one per member and quarter).
 """
 
 from __future__ import annotations
@@ -21,14 +22,20 @@ A_LEGISLATURE, ITS_FIRST_YEAR = 56, 2019
 
 def quarterly_latest(quarterly_fact: DataFrame) -> DataFrame:
     """Per id and quarter, the value from the most recent load only: the
-    greatest value among that load's rows, and how many rows it had."""
-    per_load = quarterly_fact.groupBy("id", "trimestre", "data_carga").agg(
+    greatest value among that load's rows, and how many rows it had.
+
+    The most recent load is found first, so that only its rows are grouped: a
+    task never holds a group for every load of its members."""
+    newest = quarterly_fact.groupBy(F.col("id").alias("_id"), F.col("trimestre").alias("_trimestre")).agg(
+        F.max("data_carga").alias("_data_carga")
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("id", "trimestre", "data_carga")]
+    current = quarterly_fact.join(newest.hint("shuffle_hash"), same)
+    return current.groupBy("id", "trimestre").agg(
+        F.max("data_carga").alias("data_carga"),
         F.max("perc_governismo_trimestre").alias("perc_governismo_trimestre"),
         F.count(F.lit(1)).alias("sources"),
     )
-    return per_load.groupBy("id", "trimestre").agg(
-        F.max_by(F.struct("data_carga", "perc_governismo_trimestre", "sources"), F.col("data_carga")).alias("_l")
-    ).select("id", "trimestre", "_l.data_carga", "_l.perc_governismo_trimestre", "_l.sources")
 
 
 def overall_latest(overall_fact: DataFrame) -> DataFrame:
