@@ -110,6 +110,20 @@ def derived_facts(name: str, alignment: DataFrame, crosswalk: DataFrame) -> Data
     return rows.select("id.*", *[c for c in rows.columns if c != "id"])
 
 
+def rows_to_derive(alignment_raw: DataFrame, new: DataFrame, changed: DataFrame | None) -> DataFrame:
+    """Raw rows of the ``new`` loads, and those of the alignment ids in ``changed``
+    from all other loads.
+
+    Loads and ids are few beside the raw rows.  They are broadcast, so that the raw
+    rows are picked where they are read and never shuffled for it."""
+    loads, same_load = F.broadcast(new), alignment_raw[LOAD].eqNullSafe(new[LOAD])
+    rows = alignment_raw.join(loads, same_load, "left_semi")
+    if changed is None:
+        return rows
+    ids, same_id = F.broadcast(changed.select("alignment_id")), F.col("id") == F.col("alignment_id")
+    return rows.union(alignment_raw.join(loads, same_load, "left_anti").join(ids, same_id, "left_semi"))
+
+
 def refresh_warehouse(member_raw: DataFrame, alignment_raw: DataFrame, crosswalk_raw: DataFrame, stored: StoredWarehouse) -> int:
     """Bring the stored warehouse up to date with the raw tables and publish the
     marts.  Returns the number of loads added.
@@ -125,11 +139,7 @@ def refresh_warehouse(member_raw: DataFrame, alignment_raw: DataFrame, crosswalk
     changed = changed_mappings(crosswalk, stored, last).checkpoint(eager=True)
     added, remapped = new.count(), not changed.isEmpty()
     if added or remapped or not last:
-        same_load = alignment_raw[LOAD].eqNullSafe(new[LOAD])
-        rows = alignment_raw.join(new, same_load, "left_semi")
-        if last and remapped:
-            same_id = F.col("id") == F.col("alignment_id")
-            rows = rows.union(alignment_raw.join(new, same_load, "left_anti").join(changed, same_id, "left_semi"))
+        rows = rows_to_derive(alignment_raw, new, changed if last and remapped else None)
         last += 1
         for name in FACTS:
             write_batch(derived_facts(name, rows, crosswalk), stored.table(name), last)

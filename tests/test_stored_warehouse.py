@@ -148,3 +148,19 @@ def test_a_managed_table_is_never_dropped(spark, tmp_path):
         with pytest.raises(ValueError):
             drop()
     assert spark.table(f"raw.{name}").count() == 4
+
+
+def test_raw_rows_are_picked_without_a_shuffle(spark, capsys):
+    alignment = spark.createDataFrame([(1, "a"), (2, "a"), (1, "b"), (2, "b"), (3, None)], "id bigint, data_carga string")
+    new = spark.createDataFrame([("b",), (None,)], "data_carga string")
+    changed = spark.createDataFrame([(2, ["20"])], "alignment_id int, chamber_ids array<string>")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = refresh.rows_to_derive(alignment, new, changed)
+        rows.explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+        assert bag(rows) == Counter([(1, "b"), (2, "b"), (3, None), (2, "a")])
+        assert bag(refresh.rows_to_derive(alignment, new, None)) == Counter([(1, "b"), (2, "b"), (3, None)])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
