@@ -12,6 +12,7 @@ from plenaria.plans import analysis
 
 JOBS = [
     "alignment_quarterly_latest",
+    "alignment_forecast",
 ]
 
 
