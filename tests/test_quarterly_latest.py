@@ -13,6 +13,7 @@ from plenaria.plans import analysis
 JOBS = [
     "alignment_quarterly_latest",
     "alignment_forecast",
+    "alignment_party_outliers",
 ]
 
 
