@@ -14,6 +14,7 @@ JOBS = [
     "alignment_quarterly_latest",
     "alignment_forecast",
     "alignment_party_outliers",
+    "member_alignment_change",
 ]
 
 
