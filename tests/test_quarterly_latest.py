@@ -15,6 +15,7 @@ JOBS = [
     "alignment_forecast",
     "alignment_party_outliers",
     "member_alignment_change",
+    "member_alignment_trend",
 ]
 
 
