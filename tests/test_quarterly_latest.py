@@ -16,6 +16,7 @@ JOBS = [
     "alignment_party_outliers",
     "member_alignment_change",
     "member_alignment_trend",
+    "state_alignment_quarterly",
 ]
 
 
