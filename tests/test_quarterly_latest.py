@@ -17,6 +17,7 @@ JOBS = [
     "member_alignment_change",
     "member_alignment_trend",
     "state_alignment_quarterly",
+    "party_switch_alignment",
 ]
 
 
