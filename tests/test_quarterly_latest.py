@@ -18,6 +18,7 @@ JOBS = [
     "member_alignment_trend",
     "state_alignment_quarterly",
     "party_switch_alignment",
+    "alignment_clusters",
 ]
 
 
