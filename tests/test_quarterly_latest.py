@@ -19,6 +19,7 @@ JOBS = [
     "state_alignment_quarterly",
     "party_switch_alignment",
     "alignment_clusters",
+    "party_alignment_shift",
 ]
 
 
